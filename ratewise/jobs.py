@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewise.plans import claim_features as cf
+from ratewise.plans import entity_features as ef
 from ratewise.plans import policy_features as pf
 from ratewise.sources.tables import Tables
 
@@ -139,3 +141,170 @@ def code_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_times_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.age_times_premium(_lines(spark, data_dir))
+
+
+# ---- claim features (claim rows -> one row per spine policy) ---------------
+
+
+def _claims_spine(spine_data: str, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, spine_data)
+    return t.claim_rows(), t.renewal_spine
+
+
+def claim_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.claim_count(*_claims_spine(data_dir, spark))
+
+
+def claim_loss_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.claim_loss_stats(*_claims_spine(data_dir, spark))
+
+
+def claim_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.claim_recovery(*_claims_spine(data_dir, spark))
+
+
+def claim_deductible_fault(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.claim_deductible_fault(*_claims_spine(data_dir, spark))
+
+
+def claim_driver_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.claim_driver_age(*_claims_spine(data_dir, spark))
+
+
+def claim_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.claim_category_counts(*_claims_spine(data_dir, spark))
+
+
+def claimants_per_claim(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.claimants_per_claim(*_claims_spine(data_dir, spark))
+
+
+def no_fault_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.no_fault_share(*_claims_spine(data_dir, spark))
+
+
+def claim_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.claim_gap_stats(*_claims_spine(data_dir, spark))
+
+
+def cause_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.cause_flags(*_claims_spine(data_dir, spark))
+
+
+def claim_coverage_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.claim_coverage_pivots(*_claims_spine(data_dir, spark))
+
+
+def paid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.paid_totals(*_claims_spine(data_dir, spark))
+
+
+def claims_by_nature_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.claims_by_nature_relation(*_claims_spine(data_dir, spark))
+
+
+def cleaning_claim(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.cleaning_claim(Tables(spark, data_dir).claim_rows())
+
+
+def at_fault_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return cf.at_fault_premium(t.claim_rows(), t.current_lines(), t.renewal_spine)
+
+
+def claim_to_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return cf.claim_to_coverage(t.claim_rows(), t.current_lines())
+
+
+def status_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return cf.status_change(t.claim_rows(), t.current_lines(), t.renewal_spine)
+
+
+# ---- entity statistics and catalogue ---------------------------------------
+
+
+def _lines_claims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, data_dir)
+    return t.current_lines(), t.claim_rows()
+
+
+def entity_claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.entity_claim_history(*_lines_claims(spark, data_dir))
+
+
+def is_claim_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.is_claim_flags(*_lines_claims(spark, data_dir))
+
+
+def insured_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.insured_portfolio(_lines(spark, data_dir))
+
+
+def vehicle_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.vehicle_portfolio(_lines(spark, data_dir))
+
+
+def channel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.channel_profile(_lines(spark, data_dir))
+
+
+def area_premium_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.area_premium_quartiles(_lines(spark, data_dir))
+
+
+def area_claim_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.area_claim_rate(*_lines_claims(spark, data_dir))
+
+
+def area_replacement_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.area_replacement_cost(_lines(spark, data_dir))
+
+
+def model_group_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.model_group_premium(_lines(spark, data_dir))
+
+
+def model_claim_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.model_claim_rate(*_lines_claims(spark, data_dir))
+
+
+def model_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.model_profile(_lines(spark, data_dir))
+
+
+def channel_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.channel_premium(_lines(spark, data_dir))
+
+
+def channel_replacement_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.channel_replacement_cost(_lines(spark, data_dir))
+
+
+def channel_claim_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.channel_claim_rate(*_lines_claims(spark, data_dir))
+
+
+def channel_policies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.channel_policies_approx(Tables(spark, data_dir).policy_lines)
+
+
+def area_premium_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.area_premium_quantiles_approx(_lines(spark, data_dir))
+
+
+def coverage_code_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.coverage_code_histogram(_lines(spark, data_dir))
+
+
+def policy_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.policy_line_summary(_lines(spark, data_dir))
+
+
+def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.category_cardinality(_lines(spark, data_dir))
+
+
+def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ef.category_codes(*_lines_claims(spark, data_dir))

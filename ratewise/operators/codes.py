@@ -1,34 +1,32 @@
-"""Sorted integer codes (0-based rank of each distinct value) computed without a
-single-task global sort.
-
-Distinct values are range-partitioned (Spark samples the bounds), tagged with
-their partition id and materialised in the checkpoint folder so the tags are
-stable. Per-partition counts (one row per partition, a proven small bound) give
-each partition's starting rank; a row number inside each partition finishes it.
+"""Sorted integer codes (0-based rank of each row in a sort order) computed
+without a single-task global sort.
+
+Rows are range-partitioned on the sort keys (Spark samples the bounds), tagged
+with their partition id and materialised in the checkpoint folder so the tags
+are stable. Per-partition counts (one row per partition, a proven small bound)
+give each partition's starting rank; a row number inside each partition
+finishes it. Coalesced partitions stay contiguous ranges, so AQE may merge them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.session import cut_lineage
 
 
-def rank_sorted(values: DataFrame, value: str, code: str = "code", descending: bool = False) -> DataFrame:
-    """0-based position of each row of ``values`` when sorted by ``value`` (binary order).
+def rank_sorted(rows: DataFrame, order: list[Column], code: str = "code") -> DataFrame:
+    """``rows`` with an int column ``code``: each row's 0-based position in ``order``.
 
-    ``values`` must hold distinct non-null values of ``value`` (plus any payload
-    columns that travel along). Returns ``values`` with an int column ``code``.
+    ``order`` must be a total order over ``rows`` (ties get arbitrary but
+    consistent positions).
     """
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    tagged = cut_lineage(values.repartitionByRange(order).withColumn("_part", F.spark_partition_id()))
+    tagged = cut_lineage(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_size"))
-    upto = Window.orderBy(F.col("_part").desc() if descending else "_part").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    upto = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.withColumn("_off", F.sum("_size").over(upto) - F.col("_size")).drop("_size")
-    within = Window.partitionBy("_part").orderBy(order)
+    within = Window.partitionBy("_part").orderBy(*order)
     return (
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(code, (F.col("_off") + F.row_number().over(within) - 1).cast("int"))
@@ -37,6 +35,17 @@ def rank_sorted(values: DataFrame, value: str, code: str = "code", descending: b
 
 
 def dense_codes(df: DataFrame, column: str, code: str = "code") -> DataFrame:
-    """(value, code) for every distinct non-null value of ``column`` in ``df``."""
+    """(value, code) for every distinct non-null value of ``column`` in ``df`` (binary order)."""
     distinct = df.select(column).where(F.col(column).isNotNull()).distinct()
-    return rank_sorted(distinct, column, code)
+    return rank_sorted(distinct, [F.col(column).asc()], code)
+
+
+def dense_codes_by(long: DataFrame, group: str, value: str, code: str = "code") -> DataFrame:
+    """Codes restarting at 0 within each ``group`` for (group, value) pairs.
+
+    One global rank over (group, value); each group's first rank is subtracted.
+    """
+    distinct = long.select(group, value).where(F.col(value).isNotNull()).distinct()
+    ranked = rank_sorted(distinct, [F.col(group).asc(), F.col(value).asc()], "_g")
+    starts = ranked.groupBy(group).agg(F.min("_g").alias("_start"))
+    return ranked.join(starts, group).select(group, value, (F.col("_g") - F.col("_start")).cast("int").alias(code))

@@ -20,10 +20,11 @@ POLICY_KEY = ["policy_number", "insurance_coverage"]
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Keep one row per ``key``: the greatest by ``order``, then by every other column."""
+    """Keep one row per ``key``: the greatest by ``order``; remaining ties go to the row
+    whose other columns sort first with nulls last (the most complete copy)."""
     rest = [c for c in df.columns if c not in key and c not in order]
     w = Window.partitionBy(*key).orderBy(
-        *[F.col(c).desc_nulls_last() for c in order], *[F.col(c).asc_nulls_first() for c in rest]
+        *[F.col(c).desc_nulls_last() for c in order], *[F.col(c).asc_nulls_last() for c in rest]
     )
     return df.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 

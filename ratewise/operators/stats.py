@@ -55,18 +55,10 @@ def interpolated_quantile(value: Column, p: float) -> Column:
     return F.percentile(value.cast("double"), float(p))
 
 
-def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` where null keys match each other (null is a group key)."""
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("null_safe_join needs at least one key")
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
@@ -153,3 +145,26 @@ def grouped_stats6(df: DataFrame, keys: list[str], value: str, suffix: str) -> D
     med = grouped_quantiles(df, keys, value, {f"median_{suffix}": 0.5})
     out = null_safe_join(additive, med, keys, "left")
     return out.select(*keys, *[f"{s}_{suffix}" for s in STATS6])
+
+
+def long_form(df: DataFrame, keys: list[str], measures: dict[str, Column | str]) -> DataFrame:
+    """(keys, _m, _v): one row per input row and measure, via a JVM-side ``stack``."""
+    cols = [col(v).cast("double").alias(f"_x{i}") for i, v in enumerate(measures.values())]
+    pairs = ", ".join(f"'{name}', _x{i}" for i, name in enumerate(measures))
+    return df.select(*keys, *cols).selectExpr(*[f"`{k}`" for k in keys], f"stack({len(measures)}, {pairs}) as (_m, _v)")
+
+
+def wide_quantiles(
+    df: DataFrame, keys: list[str], measures: dict[str, Column | str], probs: dict[str, float]
+) -> DataFrame:
+    """Exact, skew-safe quantiles of several measures per group in one pass.
+
+    Output: keys + ``{prob}_{measure}`` for every prob and measure (null when a
+    group has no value of that measure). Groups with no value at all are absent.
+    """
+    long = long_form(df, keys, measures)
+    q = grouped_quantiles(long, keys + ["_m"], "_v", probs)
+    aggs = [F.max(F.when(F.col("_m") == m, F.col(p))).alias(f"{p}_{m}") for p in probs for m in measures]
+    if keys:
+        return q.groupBy(*keys).agg(*aggs)
+    return q.agg(*aggs)

@@ -220,9 +220,8 @@ def coverage_detail(lines: DataFrame) -> DataFrame:
 
 
 def _policy_birth(lines: DataFrame) -> DataFrame:
-    """Policy ibirth/dbirth (earliest non-blank text) with derived ages."""
-    base = _by_policy(lines, earliest_text("ibirth"), earliest_text("dbirth"), earliest_text("fsex"))
-    return base
+    """Policy ibirth, dbirth and fsex: each the earliest non-null text as written."""
+    return _by_policy(lines, earliest("ibirth", "ibirth"), earliest("dbirth", "dbirth"), earliest("fsex", "fsex"))
 
 
 def policy_age_bands(lines: DataFrame) -> DataFrame:
@@ -302,7 +301,7 @@ def vehicle_bands(lines: DataFrame) -> DataFrame:
 
 
 def legal_person(lines: DataFrame) -> DataFrame:
-    base = _by_policy(lines, earliest_text("fassured"))
+    base = _by_policy(lines, earliest("fassured", "fassured"))
     return base.select(PN, fx.flag(~F.coalesce(fx.trimmed("fassured").isin("1", "3"), F.lit(False))).alias("legal_person"))
 
 
@@ -313,7 +312,9 @@ def prior_flag(lines: DataFrame) -> DataFrame:
 
 
 def equipment_note(lines: DataFrame) -> DataFrame:
-    notes = _by_policy(lines, earliest(fx.strip_all_space("nequipment9"), "note"))
+    notes = _by_policy(lines, earliest("nequipment9", "raw_note")).select(
+        PN, fx.strip_all_space("raw_note").alias("note")
+    )
     codes = dense_codes(notes, "note", "note_code")
     return notes.join(codes, "note", "left").select(
         PN, "note", "note_code", fx.flag(F.col("note").isNotNull()).alias("has_note")
@@ -417,7 +418,7 @@ def code_premium(lines: DataFrame) -> DataFrame:
 
 
 def age_times_premium(lines: DataFrame) -> DataFrame:
-    base = _by_policy(lines, earliest_text("ibirth"), F.sum("premium").alias("tot_premium")).withColumn(
+    base = _by_policy(lines, earliest("ibirth", "ibirth"), F.sum("premium").alias("tot_premium")).withColumn(
         "age", fx.age_from_birth("ibirth").cast("double")
     )
     median = grouped_quantiles(base, [], "age", {"median_age": 0.5})
