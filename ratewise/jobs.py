@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewise.plans import claim_features as cf
 from ratewise.plans import entity_features as ef
 from ratewise.plans import policy_features as pf
+from ratewise.plans import targets as tg
 from ratewise.sources.tables import Tables
 
 
@@ -308,3 +309,54 @@ def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ef.category_codes(*_lines_claims(spark, data_dir))
+
+
+# ---- claim x policy products -----------------------------------------------
+
+
+def _claims_lines_spine(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    t = Tables(spark, data_dir)
+    return t.claim_rows(), t.current_lines(), t.renewal_spine
+
+
+def claim_exposure_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.claim_exposure_products(*_claims_lines_spine(spark, data_dir))
+
+
+def premium_coefficient_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.premium_coefficient_products(*_claims_lines_spine(spark, data_dir))
+
+
+def ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.ratios(*_claims_lines_spine(spark, data_dir))
+
+
+# ---- modelling spine, folds, out-of-fold targets, ensemble -------------------
+
+
+def training_set_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tg.training_set_clean(t.renewal_spine, t.policy_exclusions, t.current_lines())
+
+
+def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tg.fold_assignment(Tables(spark, data_dir).renewal_spine, k=5)
+
+
+def oof_model_premium_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tg.oof_model_premium_mean(t.current_lines(), t.renewal_spine)
+
+
+def oof_model_next_premium_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tg.oof_model_next_premium_mean(t.current_lines(), t.renewal_spine)
+
+
+def oof_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tg.oof_coverage_profile(t.current_lines(), t.renewal_spine)
+
+
+def zero_vote_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tg.zero_vote_ensemble(Tables(spark, data_dir).premium_submissions)

@@ -238,3 +238,96 @@ def status_change(claims: DataFrame, lines: DataFrame, spine: DataFrame) -> Data
         F.max(_differs(F.col("vehicle_identifier"), F.col("p_vehicle"))).alias("vehicle_changed"),
     )
     return _per_spine(spine, feats)
+
+
+# ---- claim x policy products ----------------------------------------------
+
+
+def _policy_values(lines: DataFrame) -> DataFrame:
+    """Per policy: premium and amount totals, and attributes from its earliest non-null line."""
+    return lines.groupBy(PN).agg(
+        F.sum("premium").alias("sum_premium"),
+        F.sum("insured_amount1").alias("sum_amount1"),
+        F.sum("insured_amount2").alias("sum_amount2"),
+        F.sum("insured_amount3").alias("sum_amount3"),
+        earliest("replacement_cost_of_insured_vehicle", "repl"),
+        earliest("qpt", "qpt"),
+        earliest("engine_displacement_cc", "engine"),
+        earliest("pdmg_acc", "pdmg_acc"),
+        earliest("lia_class", "lia_class"),
+        earliest("plia_acc", "plia_acc"),
+        earliest("manafactured_year_and_month", "year"),
+        earliest(fx.age_from_birth("ibirth"), "age"),
+        earliest(fx.trimmed("fsex").try_cast("int"), "sex"),
+    )
+
+
+def _claim_totals(claims: DataFrame) -> DataFrame:
+    return claims.groupBy(PN).agg(
+        F.count("*").alias("n_claim_rows"), F.sum("number_of_claimants").cast("double").alias("sum_claimants")
+    )
+
+
+def _policy_claims(claims: DataFrame, lines: DataFrame, spine: DataFrame) -> DataFrame:
+    base = spine.select(PN).join(_policy_values(lines), PN, "left").join(_claim_totals(claims), PN, "left")
+    return base.fillna(0, subset=["n_claim_rows", "sum_claimants"])
+
+
+def claim_exposure_products(claims: DataFrame, lines: DataFrame, spine: DataFrame) -> DataFrame:
+    """Claim-row count and claimant total times premium, amounts, vehicle value, seats and engine
+    (each vehicle product also times the premium total); policies without claims give 0."""
+    b = _policy_claims(claims, lines, spine)
+    out = [F.col(PN)]
+    for count in ("n_claim_rows", "sum_claimants"):
+        c = F.col(count)
+        for m in ("sum_premium", "sum_amount1", "sum_amount2", "sum_amount3"):
+            out.append((c * F.col(m)).alias(f"{count}_x_{m}"))
+        for m in ("repl", "qpt", "engine"):
+            out.append((c * F.col(m)).alias(f"{count}_x_{m}"))
+            out.append((c * F.col(m) * F.col("sum_premium")).alias(f"{count}_x_{m}_x_premium"))
+    return b.select(*out)
+
+
+def premium_coefficient_products(claims: DataFrame, lines: DataFrame, spine: DataFrame) -> DataFrame:
+    """Total premium times tariff coefficients, sex, engine, claims and claimants, and over age;
+    plus car age times age and vehicle value times claim rows."""
+    b = _policy_claims(claims, lines, spine)
+    tot, pdmg, lia, plia = F.col("sum_premium"), F.col("pdmg_acc"), F.col("lia_class"), F.col("plia_acc")
+    eng, sex, age = F.col("engine"), F.col("sex"), F.col("age")
+    return b.select(
+        PN,
+        (tot * pdmg).alias("tot_premium_pdmg"),
+        (tot * pdmg * lia).alias("tot_premium_pdmg_lia_class"),
+        (tot * pdmg * plia).alias("tot_premium_pdmg_plia"),
+        (tot * lia * plia).alias("tot_premium_lia_class_plia"),
+        (tot * pdmg * lia * plia).alias("tot_premium_pdmg_lia_class_plia"),
+        (tot * sex).alias("tot_premium_sex"),
+        (tot * eng).alias("tot_premium_engine"),
+        (tot * F.col("n_claim_rows")).alias("tot_premium_claims"),
+        (tot * F.col("sum_claimants")).alias("tot_premium_claimants"),
+        F.try_divide(tot, age).alias("tot_premium_per_age"),
+        (tot * sex * age).alias("tot_premium_sex_age"),
+        (tot * eng * pdmg).alias("tot_premium_engine_pdmg"),
+        (tot * eng * lia).alias("tot_premium_engine_lia_class"),
+        (tot * eng * plia).alias("tot_premium_engine_plia"),
+        ((F.lit(fx.REFERENCE_YEAR) - F.col("year")) * age).alias("car_age_x_age"),
+        (F.col("repl") * F.col("n_claim_rows")).alias("repl_x_claims"),
+    )
+
+
+def ratios(claims: DataFrame, lines: DataFrame, spine: DataFrame) -> DataFrame:
+    status = F.lower(fx.trimmed("claim_status"))
+    close = claims.groupBy(PN).agg((count_if(status == "closed", "_c") / F.count("*")).alias("claim_close_rate"))
+    pol = lines.groupBy(PN).agg(
+        F.sum("premium").alias("_tot"),
+        earliest(fx.age_from_birth("ibirth"), "_age"),
+        earliest("manafactured_year_and_month", "_year"),
+    )
+    out = spine.select(PN).join(close, PN, "left").join(pol, PN, "left")
+    age = F.col("_age")
+    return out.select(
+        PN,
+        "claim_close_rate",
+        F.when(age.isNotNull() & (age != 0), F.col("_tot") / age).alias("premium_per_age"),
+        (F.col("_year").cast("bigint") * F.col("_year").cast("bigint")).alias("year_squared"),
+    )

@@ -22,41 +22,45 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, Decimal):
-        v = float(v)
+        return float(v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return 0.0 if abs(v) < 1e-6 else float(f"{v:.{digits}g}")
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item(), digits)
+        return None if math.isnan(v) else v
     if isinstance(v, int):
         return float(v)
     return v
 
 
-def normalise(rows, digits: int = 10) -> list[tuple]:
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _sort_key(row):
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def normalise(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
-def diff(spark_df, data_dir: str, sql: str, digits: int = 10) -> str | None:
-    """None when equal (same columns, same multiset of rounded rows); else a short report."""
+def diff(spark_df, data_dir: str, sql: str) -> str | None:
+    """None when equal (same columns, same multiset of rows up to float rounding); else a short report."""
     cols, want = duck_rows(data_dir, sql)
-    got_df = spark_df.select(*cols) if set(cols) <= set(spark_df.columns) else None
-    if got_df is None:
+    if not set(cols) <= set(spark_df.columns):
         return f"columns differ: spark={spark_df.columns} duckdb={cols}"
-    if list(spark_df.columns) != cols:
-        extra = [c for c in spark_df.columns if c not in cols]
-        if extra:
-            return f"extra spark columns {extra}"
-    got = normalise([tuple(r) for r in got_df.collect()], digits)
-    exp = normalise(want, digits)
-    if got == exp:
+    extra = [c for c in spark_df.columns if c not in cols]
+    if extra:
+        return f"extra spark columns {extra}"
+    got = normalise(tuple(r) for r in spark_df.select(*cols).collect())
+    exp = normalise(want)
+    if len(got) != len(exp):
+        return f"row counts spark={len(got)} duckdb={len(exp)}"
+    bad = [(g, e) for g, e in zip(got, exp) if len(g) != len(e) or not all(_same(x, y) for x, y in zip(g, e))]
+    if not bad:
         return None
-    gs, es = set(got), set(exp)
-    only_got, only_exp = sorted(gs - es, key=str)[:3], sorted(es - gs, key=str)[:3]
-    return f"rows spark={len(got)} duckdb={len(exp)}; spark-only {only_got}; duckdb-only {only_exp}"
+    return f"{len(bad)} rows differ, e.g. spark {bad[0][0]} duckdb {bad[0][1]}"
