@@ -14,7 +14,9 @@ from ratewise.plans import claim_features as cf
 from ratewise.plans import entity_features as ef
 from ratewise.plans import policy_features as pf
 from ratewise.plans import targets as tg
-from ratewise.sources.tables import Tables
+from ratewise.sources import ingest
+from ratewise.sources.tables import Tables, table_path
+from ratewise.streaming import lines as stream
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,3 +362,23 @@ def oof_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_vote_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return tg.zero_vote_ensemble(Tables(spark, data_dir).premium_submissions)
+
+
+# ---- ingest (batch and streaming) -------------------------------------------
+
+
+def policy_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.clean_policy_lines(Tables(spark, data_dir).policy_lines)
+
+
+def claim_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ingest.clean_claim_lines(t.claim_lines, t.policy_lines)
+
+
+def policy_line_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream.policy_line_stream_upsert(spark, table_path(data_dir, "policy_lines"))
+
+
+def claim_line_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream.claim_line_stream_dedupe(spark, table_path(data_dir, "claim_lines"))
