@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.plans import claim_features as cf
+from ratewise.plans import clusters as cl
+from ratewise.plans import components as pc
+from ratewise.plans import encoders as enc
+from ratewise.plans import modelling as md
 from ratewise.plans import entity_features as ef
 from ratewise.plans import policy_features as pf
 from ratewise.plans import targets as tg
@@ -382,3 +386,80 @@ def policy_line_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_line_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.claim_line_stream_dedupe(spark, table_path(data_dir, "claim_lines"))
+
+
+# ---- encodings, clusters, components -----------------------------------------
+
+
+def hash_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enc.hash_encode(_lines(spark, data_dir))
+
+
+def channel_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.channel_clusters(_lines(spark, data_dir))
+
+
+def area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.area_clusters(_lines(spark, data_dir))
+
+
+def zip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.zip_clusters(_lines(spark, data_dir))
+
+
+def model1_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.model1_clusters(_lines(spark, data_dir))
+
+
+def zip_short_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.zip_short_clusters(_lines(spark, data_dir))
+
+
+def silhouette_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.silhouette_scan(_lines(spark, data_dir))
+
+
+def coverage_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return pc.coverage_pca(t.current_lines(), t.renewal_spine)[0]
+
+
+def claim_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return pc.claim_pca(t.claim_rows(), t.renewal_spine)[0]
+
+
+# ---- renewal models --------------------------------------------------------------
+
+
+def _modelling_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Tables]:
+    t = Tables(spark, data_dir)
+    return md.modelling_frame(t.current_lines(), t.claim_rows(), t.renewal_spine, t.policy_exclusions), t
+
+
+def renewal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.renewal_classifier(_modelling_frame(spark, data_dir)[0])
+
+
+def premium_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.premium_regressor(_modelling_frame(spark, data_dir)[0])
+
+
+def renewal_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.renewal_scoring(_modelling_frame(spark, data_dir)[0])
+
+
+def oof_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return md.oof_purchase_probability(t.current_lines(), t.claim_rows(), t.renewal_spine)
+
+
+def feature_importance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame, _ = _modelling_frame(spark, data_dir)
+    cols = [c for c in md.feature_columns(frame) if c not in ("next_premium", "split", "label")]
+    return md.importance_table(frame, cols)
+
+
+def stacked_meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    frame, t = _modelling_frame(spark, data_dir)
+    return md.stacked_meta_features(frame, t.renewal_spine)

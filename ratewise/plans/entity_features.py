@@ -176,6 +176,7 @@ def policy_frame(lines: DataFrame) -> DataFrame:
         earliest("iply_area", "iply_area"),
         earliest("distribution_channel", "distribution_channel"),
         earliest("vehicle_make_and_model1", "vehicle_make_and_model1"),
+        earliest("aassured_zip", "aassured_zip"),
         earliest("replacement_cost_of_insured_vehicle", "repl"),
         earliest("engine_displacement_cc", "engine"),
         earliest("qpt", "qpt"),
