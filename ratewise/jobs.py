@@ -14,6 +14,7 @@ from ratewise.plans import claim_features as cf
 from ratewise.plans import clusters as cl
 from ratewise.plans import components as pc
 from ratewise.plans import encoders as enc
+from ratewise.plans import feature_tables as ft
 from ratewise.plans import modelling as md
 from ratewise.plans import entity_features as ef
 from ratewise.plans import policy_features as pf
@@ -463,3 +464,30 @@ def feature_importance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacked_meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
     frame, t = _modelling_frame(spark, data_dir)
     return md.stacked_meta_features(frame, t.renewal_spine)
+
+
+# ---- feature tables --------------------------------------------------------------
+
+
+def policy_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ft.policy_feature_table(t.current_lines(), t.claim_rows(), t.renewal_spine)
+
+
+def abt_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ft.abt_feature_table(t.current_lines(), t.claim_rows(), t.renewal_spine, t.policy_exclusions)
+
+
+def abt_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    lines, claims = ft.prepared(t.current_lines(), t.claim_rows())
+    return ft.abt_join(
+        ft.policy_feature_table(lines, claims, t.renewal_spine),
+        ft.abt_feature_table(lines, claims, t.renewal_spine, t.policy_exclusions),
+    )
+
+
+def merged_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ft.merged_feature_table(t.current_lines(), t.claim_rows(), t.renewal_spine, t.policy_exclusions)

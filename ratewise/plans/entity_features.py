@@ -30,7 +30,7 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # ---- insured and vehicle ---------------------------------------------------
 
 
-def _policy_entities(lines: DataFrame) -> DataFrame:
+def policy_entities(lines: DataFrame) -> DataFrame:
     """Per policy: insured and vehicle of its earliest current line."""
     return lines.groupBy(PN).agg(earliest("insured_id", "insured_id"), earliest("vehicle_identifier", "vehicle"))
 
@@ -46,7 +46,7 @@ def entity_claim_history(lines: DataFrame, claims: DataFrame) -> DataFrame:
     per_policy = per_claim.groupBy(PN).agg(
         F.count("*").alias("n_claims"), count_if(F.col("no_fault"), "n_no_fault")
     )
-    ent = _policy_entities(lines)
+    ent = policy_entities(lines)
     with_claims = ent.join(per_policy, PN, "left").fillna(0, subset=["n_claims", "n_no_fault"])
     by_insured = with_claims.groupBy("insured_id").agg(
         F.sum("n_claims").alias("insured_claims"), F.sum("n_no_fault").alias("insured_no_fault_claims")
@@ -89,7 +89,7 @@ def is_claim_flags(lines: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def insured_portfolio(lines: DataFrame) -> DataFrame:
-    ent = _policy_entities(lines)
+    ent = policy_entities(lines)
     per_insured = lines.groupBy("insured_id").agg(
         F.count_distinct("vehicle_identifier").alias("insured_vehicles"),
         F.count_distinct(PN).alias("insured_policies"),
@@ -99,7 +99,7 @@ def insured_portfolio(lines: DataFrame) -> DataFrame:
 
 
 def vehicle_portfolio(lines: DataFrame) -> DataFrame:
-    ent = _policy_entities(lines)
+    ent = policy_entities(lines)
     per_vehicle = lines.groupBy(F.col("vehicle_identifier").alias("vehicle")).agg(
         F.count_distinct(PN).alias("vehicle_policies")
     )

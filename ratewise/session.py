@@ -16,7 +16,9 @@ JOB_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ratewise") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ratewise", checkpoints: str | None = None
+) -> SparkSession:
     """A session for local runs and tests (no UI, few shuffle partitions)."""
     builder = (
         SparkSession.builder.master(master)
@@ -28,6 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
+    if checkpoints:
+        builder = builder.config("spark.checkpoint.dir", checkpoints)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -39,15 +43,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster the setting must name shared storage. Only a local-mode
     session without the setting gets a fresh folder of its own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ratewise jobs")
         configured = tempfile.mkdtemp(prefix="ratewise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(configured)
+    sc.setCheckpointDir(configured)
     return configured
 
 
