@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REFERENCE_YEAR = 2016
+AS_OF_YEAR = 2016
 
 # Matches text made only of white space, Unicode spaces included.
 _BLANK = r"^[\p{IsWhite_Space}]*$"
@@ -45,7 +45,7 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def month_year_parts(c: str | Column, min_year: int = 1, max_year: int = REFERENCE_YEAR) -> tuple[Column, Column]:
+def month_year_parts(c: str | Column, min_year: int = 1, max_year: int = AS_OF_YEAR) -> tuple[Column, Column]:
     """(month, year) of ``MM/yyyy`` text, both null unless month 01-12 and year in range."""
     c = col(c)
     year = F.substring(c, 4, 4).cast("int")
@@ -53,7 +53,7 @@ def month_year_parts(c: str | Column, min_year: int = 1, max_year: int = REFEREN
     return F.when(ok, F.substring(c, 1, 2).cast("int")), F.when(ok, year)
 
 
-def valid_month_year(c: str | Column, min_year: int = 1, max_year: int = REFERENCE_YEAR) -> Column:
+def valid_month_year(c: str | Column, min_year: int = 1, max_year: int = AS_OF_YEAR) -> Column:
     """The text itself when it reads ``MM/yyyy`` with a valid month and year in range, else null."""
     _, year = month_year_parts(c, min_year, max_year)
     return F.when(year.isNotNull(), col(c))
@@ -67,9 +67,9 @@ def year_month_parts(c: str | Column) -> tuple[Column, Column]:
 
 
 def age_from_birth(c: str | Column) -> Column:
-    """Age in the reference year from ``MM/yyyy`` birth text (year 1-2016), else null."""
+    """Age in the as-of year from ``MM/yyyy`` birth text (year 1-2016), else null."""
     _, year = month_year_parts(c)
-    return F.lit(REFERENCE_YEAR) - year
+    return F.lit(AS_OF_YEAR) - year
 
 
 def age_class(age: Column) -> Column:

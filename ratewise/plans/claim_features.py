@@ -310,7 +310,7 @@ def premium_coefficient_products(claims: DataFrame, lines: DataFrame, spine: Dat
         (tot * eng * pdmg).alias("tot_premium_engine_pdmg"),
         (tot * eng * lia).alias("tot_premium_engine_lia_class"),
         (tot * eng * plia).alias("tot_premium_engine_plia"),
-        ((F.lit(fx.REFERENCE_YEAR) - F.col("year")) * age).alias("car_age_x_age"),
+        ((F.lit(fx.AS_OF_YEAR) - F.col("year")) * age).alias("car_age_x_age"),
         (F.col("repl") * F.col("n_claim_rows")).alias("repl_x_claims"),
     )
 

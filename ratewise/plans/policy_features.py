@@ -228,8 +228,8 @@ def policy_age_bands(lines: DataFrame) -> DataFrame:
     base = _policy_birth(lines)
     im, iy = fx.month_year_parts("ibirth")
     dm, dy = fx.month_year_parts("dbirth")
-    age = (F.lit(fx.REFERENCE_YEAR) - iy).cast("int")
-    d_age = (F.lit(fx.REFERENCE_YEAR) - dy).cast("int")
+    age = (F.lit(fx.AS_OF_YEAR) - iy).cast("int")
+    d_age = (F.lit(fx.AS_OF_YEAR) - dy).cast("int")
     return base.select(
         PN,
         age.alias("age"),
@@ -289,7 +289,7 @@ def vehicle_class(lines: DataFrame) -> DataFrame:
 
 def vehicle_bands(lines: DataFrame) -> DataFrame:
     v = _vehicle(lines)
-    car_age = (F.lit(fx.REFERENCE_YEAR) - F.col("year")).cast("int")
+    car_age = (F.lit(fx.AS_OF_YEAR) - F.col("year")).cast("int")
     return v.select(
         PN,
         car_age.alias("car_age"),
@@ -397,7 +397,7 @@ def coefficient_premium(lines: DataFrame) -> DataFrame:
 def seat_engine_interactions(lines: DataFrame) -> DataFrame:
     v = _vehicle(lines)
     q, e, r = F.col("q"), F.col("e"), F.col("r")
-    car_age = F.lit(fx.REFERENCE_YEAR) - F.col("year")
+    car_age = F.lit(fx.AS_OF_YEAR) - F.col("year")
     return v.select(
         PN,
         (q * e).alias("qpt_engine"),
