@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Year at which insured, driver and car ages are measured (the policy year of the data).
 AS_OF_YEAR = 2016
 
 # Matches text made only of white space, Unicode spaces included.
