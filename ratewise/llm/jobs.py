@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import exact_dedup, language_id, packing, sharding, tokens, vector_search
+from ratewise.llm import exact_dedup, language_id, language_model, packing, sharding, tokens, vector_search
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,13 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.piece_digests(tokens.encode_pieces(documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model")))
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents under models of six sevenths of them."""
+    docs = documents(spark, data_dir)
+    held_out = language_id.checksum("doc_id", 7) == 2
+    return language_model.score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are the same text but for blanks, and which of them stays."""
     return exact_dedup.mark_copies(documents(spark, data_dir))
