@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import exact_dedup, language_id, language_model, packing, sharding, tokens, vector_search
+from ratewise.llm import exact_dedup, jaccard_join, language_id, language_model, packing, sharding, tokens, vector_search
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,11 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.mark_copies(documents(spark, data_dir))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word shingles."""
+    return jaccard_join.near_duplicates(documents(spark, data_dir), size=3, percent=90)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from four fifths of the labelled ones."""
     docs = documents(spark, data_dir)
