@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import exact_dedup, jaccard_join, language_id, language_model, packing, sharding, tokens, vector_search
+from ratewise.llm import exact_dedup, jaccard_join, language_id, language_model, packing, sharding, substring_dedup, tokens, vector_search
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +60,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicates(documents(spark, data_dir), size=3, percent=90)
 
 
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of all documents without strings of 200 bytes that occur more than once."""
+    cut = substring_dedup.remove_repeats(documents(spark, data_dir).select("doc_id", "text"), length=200)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from four fifths of the labelled ones."""
     docs = documents(spark, data_dir)
