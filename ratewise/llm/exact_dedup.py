@@ -113,3 +113,11 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         (F.col("lead") & (F.coalesce("part_all", "part") == F.col("part"))).alias("kept"),
         "text_sha256",
     )
+
+
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that ``mark_copies`` doesn't keep; of repeated rows, one stays."""
+    found = mark_copies(docs, id_col, text_col).where("kept")
+    body = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), BLANKS, "")
+    kept = found.select(F.xxhash64(id_col, "text_sha256").alias("_row"))
+    return docs.withColumn("_row", F.xxhash64(id_col, F.sha2(body, 256))).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

@@ -164,6 +164,23 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return docs.select(id_col, text_col).mapInArrow(predict, schema)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` in a language that the model knows.
+
+    Null texts and texts without a letter go, and so do those that the best
+    language codes no shorter than bytes drawn at random.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t if t and LETTER.search(t) else None for t in batch.column(text_col).to_pylist()]
+            total, coded = shared.value.cost(texts)
+            yield batch.filter(pa.array(total.min(1, initial=np.inf) < np.log2(SIZE) * coded, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def checksum(id_col: str, modulus: int) -> Column:
     """Remainder of the CRC-32 of an id's decimal text, used to hold documents out."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % modulus
