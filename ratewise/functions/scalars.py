@@ -13,8 +13,8 @@ AS_OF_YEAR = 2016
 
 # Matches text made only of white space, Unicode spaces included.
 _BLANK = r"^[\p{IsWhite_Space}]*$"
-_MONTH_YEAR = r"^(0[1-9]|1[0-2])/[0-9]{4}$"
-_YEAR_MONTH = r"^[0-9]{4}/(0[1-9]|1[0-2])$"
+_MONTH_YEAR = r"^(0[1-9]|1[0-2])/[0-9]{4}\z"
+_YEAR_MONTH = r"^[0-9]{4}/(0[1-9]|1[0-2])\z"
 
 # Main coverage groups: liability, damage, theft.
 COVERAGE_GROUPS = {"liability": "車責", "damage": "車損", "theft": "竊盜"}
@@ -49,9 +49,9 @@ def nan_to_null(c: str | Column) -> Column:
 def month_year_parts(c: str | Column, min_year: int = 1, max_year: int = AS_OF_YEAR) -> tuple[Column, Column]:
     """(month, year) of ``MM/yyyy`` text, both null unless month 01-12 and year in range."""
     c = col(c)
-    year = F.substring(c, 4, 4).cast("int")
+    year = F.substring(c, 4, 4).try_cast("int")
     ok = c.rlike(_MONTH_YEAR) & year.between(min_year, max_year)
-    return F.when(ok, F.substring(c, 1, 2).cast("int")), F.when(ok, year)
+    return F.when(ok, F.substring(c, 1, 2).try_cast("int")), F.when(ok, year)
 
 
 def valid_month_year(c: str | Column, min_year: int = 1, max_year: int = AS_OF_YEAR) -> Column:
@@ -64,7 +64,7 @@ def year_month_parts(c: str | Column) -> tuple[Column, Column]:
     """(year, month) of ``yyyy/MM`` text, null unless the month is 01-12."""
     c = col(c)
     ok = c.rlike(_YEAR_MONTH)
-    return F.when(ok, F.substring(c, 1, 4).cast("int")), F.when(ok, F.substring(c, 6, 2).cast("int"))
+    return F.when(ok, F.substring(c, 1, 4).try_cast("int")), F.when(ok, F.substring(c, 6, 2).try_cast("int"))
 
 
 def age_from_birth(c: str | Column) -> Column:
