@@ -28,7 +28,7 @@ from ratewise.session import cut_lineage
 
 GRAM = 64
 SLICE = 1 << 18
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 FREQUENT = 2_000
 LANES = 8
 
@@ -44,27 +44,46 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return h * np.uint64(0x9E3779B97F4A7C15)
 
 
-def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the smallest gram of every string of ``length`` bytes, the first of equals."""
-    found = []
-    bits = SLICE.bit_length()
-    low = np.uint64((1 << bits) - 1)
-    for start in range(0, max(0, len(data) - length + 1), SLICE - length):
-        h = gram_hashes(np.frombuffer(data, np.uint8, min(SLICE, len(data) - start), start))
-        least = (h & ~low) | np.arange(len(h), dtype=np.uint64)
-        span, step = length - GRAM + 1, 1
-        while 2 * step <= span:
-            least = np.minimum(least[:-step], least[step:])
-            step *= 2
-        if span > step:
-            least = np.minimum(least[: step - span], least[span - step :])
-        place = (least & low).astype(np.int64)
-        place = place[np.r_[True, place[1:] != place[:-1]]]
-        found.append((place + start, h[place]))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    places, first = np.unique(np.concatenate([p for p, _ in found]), return_index=True)
-    return places, np.concatenate([h for _, h in found])[first]
+def least_grams(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place of the smallest gram, the first of equals, in the string of ``length`` bytes from each place on; and all grams' hashes."""
+    h = gram_hashes(np.frombuffer(data, np.uint8))
+    low = np.uint64((1 << (2 * SLICE).bit_length()) - 1)
+    least = (h & ~low) | np.arange(len(h), dtype=np.uint64)
+    span, step = length - GRAM + 1, 1
+    while 2 * step <= span:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    if span > step:
+        least = np.minimum(least[: step - span], least[span - step :])
+    return (least & low).astype(np.int64), h
+
+
+def anchored(texts: Iterator[tuple[int, bytes]], length: int) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
+    """Key, bytes, anchor places and anchor hashes of texts of ``length`` bytes at least; short texts are hashed together."""
+
+    def together(held: list[tuple[int, bytes]]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
+        place, h = least_grams(b"".join([d for _, d in held]), length)
+        end = np.cumsum([len(d) for _, d in held])
+        start = np.r_[0, end[:-1]]
+        for (key, data), a, z in zip(held, start, end):
+            own = place[a : z - length + 1]
+            own = own[np.r_[True, own[1:] != own[:-1]]]
+            yield key, data, own - a, h[own]
+
+    held, size = [], 0
+    for key, data in texts:
+        if len(data) > SLICE:
+            found = [(at + start, h[at]) for start in range(0, len(data) - length + 1, SLICE - length) for at, h in [least_grams(data[start : start + SLICE], length)]]
+            places, first = np.unique(np.concatenate([at for at, _ in found]), return_index=True)
+            yield key, data, places, np.concatenate([h for _, h in found])[first]
+            continue
+        held.append((key, data))
+        size += len(data)
+        if size >= SLICE:
+            yield from together(held)
+            held, size = [], 0
+    if held:
+        yield from together(held)
 
 
 def unseen_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[int, bytes]]:
@@ -103,8 +122,7 @@ def repeated_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple[np.ndarray, ...]]:
-            for key, data in unseen_texts(batches, length):
-                at, anchor = anchors(data, length)
+            for key, _, at, anchor in anchored(unseen_texts(batches, length), length):
                 yield anchor, hashing.mix(at.astype(np.uint64) + np.uint64(key % 2**64))
 
         yield from packed_batches(found(), buckets, ["anchors", "places"])
@@ -120,21 +138,24 @@ def repeated_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     return texts.mapInArrow(places, "bucket int, anchors binary, places binary").groupBy("bucket").applyInArrow(count, "anchor long, n long")
 
 
-def surroundings(data: bytes, length: int, several: hashing.KeyFilter, frequent: hashing.KeyFilter) -> list[tuple[int, int, int, int]]:
-    """(shard key, start, end, anchors) of all that strings with a repeated anchor can cover."""
-    at, anchor = anchors(data, length)
-    hit = several.may_hold(anchor)
-    at, anchor = at[hit], anchor[hit]
-    often = frequent.may_hold(anchor)
+def surroundings(data: bytes, at: np.ndarray, anchor: np.ndarray, often: np.ndarray, length: int) -> list[tuple[int, int, int, int, int]]:
+    """(shard key, start, end, left, right) of all that strings with a repeated anchor can cover.
+
+    A repeated string holds half of what it has beside the anchor on one side
+    of it at least; ``left`` and ``right`` are hashes of the anchor with so much.
+    Both are 0 where that tells nothing.
+    """
     reach = length - GRAM
+    half = reach // 2
     out = []
     for place, key, split in zip(at.tolist(), anchor.tolist(), often.tolist()):
         first, last = max(0, place - reach), min(place, len(data) - length)
         if not split:
             if out and out[-1][0] == key and out[-1][2] >= first + length - 1:
-                out[-1] = (key, out[-1][1], last + length, out[-1][3] + 1)
+                out[-1] = (key, out[-1][1], last + length, 0, 0)
             else:
-                out.append((key, first, last + length, 1))
+                left = xxh3_64_intdigest(data[max(0, place - half) : place + GRAM]) | 1
+                out.append((key, first, last + length, left, xxh3_64_intdigest(data[place : place + GRAM + half]) | 1))
             continue
         width = reach // LANES + 1
         for lane in range(LANES):  # strings that start in one lane share all bytes between the lane's last start and first end
@@ -142,20 +163,27 @@ def surroundings(data: bytes, length: int, several: hashing.KeyFilter, frequent:
             core = data[max(0, high) : max(0, low + length)]
             low, high = max(low, first), min(high, last)
             if low <= high:
-                out.append((xxh3_64_intdigest(core, seed=lane + 1) ^ key, low, high + length, 1))
+                out.append((xxh3_64_intdigest(core, seed=lane + 1) ^ key, low, high + length, 0, 0))
     return out
 
 
-def covered(keys: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchored: np.ndarray, data: bytes, length: int) -> list[tuple[np.ndarray, ...]]:
+def shared_sides(keys: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Which rows have a side that another row of their key has too, or one that tells nothing."""
+    order = np.lexsort((sides, keys))
+    same = (keys[order][1:] == keys[order][:-1]) & (sides[order][1:] == sides[order][:-1])
+    out = np.zeros(len(keys), bool)
+    out[order] = np.r_[False, same] | np.r_[same, False]
+    return out | (sides == 0)
+
+
+def covered(keys: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, left: np.ndarray, right: np.ndarray, data: bytes, length: int) -> list[tuple[np.ndarray, ...]]:
     """Owner, start and end of all repeats among these surroundings, whose bytes stand end to end in ``data``."""
     sizes = ends - starts
     offsets = np.cumsum(sizes) - sizes
     order = np.lexsort((starts, owners, keys))
     same = np.r_[False, (keys[order][1:] == keys[order][:-1]) & (owners[order][1:] == owners[order][:-1]) & (starts[order][1:] == starts[order][:-1])]
     order = order[~same]  # the same place, sent by several tasks
-    new = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]])
-    several = np.repeat(np.diff(np.r_[new, len(order)]) > 1, np.diff(np.r_[new, len(order)]))
-    order = order[several | (anchored[order] > 1)]
+    order = order[shared_sides(keys[order], left[order]) | shared_sides(keys[order], right[order])]
     out = []
     block, held = [], 0
     for i, row in enumerate(order.tolist()):
@@ -223,24 +251,28 @@ def repeated_spans(docs: DataFrame, length: int, text_col: str = "text") -> Data
         def batch() -> pa.RecordBatch:
             columns = []
             for own in held.values():
-                keys, owners, starts, ends, anchored, parts = zip(*own)
-                columns.append([np.array(keys, np.uint64).tobytes(), *(np.array(c, np.int64).tobytes() for c in (owners, starts, ends, anchored)), b"".join(parts)])
-            return pa.RecordBatch.from_arrays([pa.array(list(held), pa.int32()), *(pa.array(c, pa.binary()) for c in zip(*columns))], ["bucket", "keys", "owners", "starts", "ends", "anchors", "data"])
-
-        for owner, data in unseen_texts(batches, length):
-            for key, start, end, n in surroundings(data, length, *filters.value):
-                held.setdefault(key % buckets, []).append((key, owner, start, end, n, data[start:end]))
+                keys, owners, starts, ends, left, right, parts = zip(*own)
+                numbers = [np.array(c, np.int64).tobytes() for c in (owners, starts, ends)]
+                hashes = [np.array(c, np.uint64).tobytes() for c in (keys, left, right)]
+                columns.append([hashes[0], *numbers, *hashes[1:], b"".join(parts)])
+            return pa.RecordBatch.from_arrays([pa.array(list(held), pa.int32()), *(pa.array(c, pa.binary()) for c in zip(*columns))], ["bucket", "keys", "owners", "starts", "ends", "left", "right", "data"])
+
+        several, frequent = filters.value
+        for owner, data, at, anchor in anchored(unseen_texts(batches, length), length):
+            hit = several.may_hold(anchor)
+            for key, start, end, *sides in surroundings(data, at[hit], anchor[hit], frequent.may_hold(anchor[hit]), length):
+                held.setdefault(key % buckets, []).append((key, owner, start, end, *sides, data[start:end]))
                 size += end - start
-            if size >= 1 << 25:
+            if size >= 1 << 23:
                 yield batch()
                 held, size = {}, 0
         if held:
             yield batch()
 
     def sort(table: pa.Table) -> pa.Table:
-        keys = hashing.unpacked(table.column("keys"), np.uint64)
-        numbers = [hashing.unpacked(table.column(c), np.int64) for c in ("owners", "starts", "ends", "anchors")]
-        found = covered(keys, *numbers, b"".join(table.column("data").to_pylist()), length)
+        keys, left, right = (hashing.unpacked(table.column(c), np.uint64) for c in ("keys", "left", "right"))
+        numbers = [hashing.unpacked(table.column(c), np.int64) for c in ("owners", "starts", "ends")]
+        found = covered(keys, *numbers, left, right, b"".join(table.column("data").to_pylist()), length)
         batches = list(packed_batches(((o.view(np.uint64), s, e) for o, s, e in found), buckets, ["owners", "starts", "ends"], 1 << 62))
         schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("owners", "starts", "ends"))])
         return pa.Table.from_batches(batches, schema)
@@ -249,7 +281,7 @@ def repeated_spans(docs: DataFrame, length: int, text_col: str = "text") -> Data
         return merged(*(hashing.unpacked(table.column(c), np.int64) for c in ("owners", "starts", "ends")))
 
     found = (
-        texts.mapInArrow(surround, "bucket int, keys binary, owners binary, starts binary, ends binary, anchors binary, data binary")
+        texts.mapInArrow(surround, "bucket int, keys binary, owners binary, starts binary, ends binary, left binary, right binary, data binary")
         .groupBy("bucket")
         .applyInArrow(sort, "bucket int, owners binary, starts binary, ends binary")
         .groupBy("bucket")

@@ -53,9 +53,11 @@ def test_made_up_passages(spark, frequent, monkeypatch):
 
 def test_long_texts_are_anchored_alike_in_slices(monkeypatch):
     data = bytes(random.Random(1).choices(b"abc", k=5000))
-    whole = sd.anchors(data, 200)
+    whole = [set(x[2].tolist()) for x in sd.anchored([(1, data), (2, data[:300]), (3, data[7:])], 200)]
     monkeypatch.setattr(sd, "SLICE", 1024)
-    assert set(whole[0]) == set(sd.anchors(data, 200)[0])
+    sliced = {x[0]: set(x[2].tolist()) for x in sd.anchored([(1, data), (2, data[:300]), (3, data[7:])], 200)}
+    assert whole == [sliced[1], sliced[2], sliced[3]]
+    assert whole[2] <= {p - 7 for p in whole[0]}
 
 
 @pytest.mark.parametrize(("size", "letters"), [(0, 1), (1, 1), (2, 1), (50, 2), (300, 1), (300, 3), (1000, 256)])
