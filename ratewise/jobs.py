@@ -433,21 +433,21 @@ def claim_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- renewal models --------------------------------------------------------------
 
 
-def _modelling_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Tables]:
+def _modelling_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return md.modelling_frame(t.current_lines(), t.claim_rows(), t.renewal_spine, t.policy_exclusions), t
+    return md.modelling_frame(t.current_lines(), t.claim_rows(), t.renewal_spine, t.policy_exclusions)
 
 
 def renewal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.renewal_classifier(_modelling_frame(spark, data_dir)[0])
+    return md.renewal_classifier(_modelling_frame(spark, data_dir))
 
 
 def premium_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.premium_regressor(_modelling_frame(spark, data_dir)[0])
+    return md.premium_regressor(_modelling_frame(spark, data_dir))
 
 
 def renewal_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.renewal_scoring(_modelling_frame(spark, data_dir)[0])
+    return md.renewal_scoring(_modelling_frame(spark, data_dir))
 
 
 def oof_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,38 +456,36 @@ def oof_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame, _ = _modelling_frame(spark, data_dir)
-    cols = [c for c in md.feature_columns(frame) if c not in ("next_premium", "split", "label")]
-    return md.importance_table(frame, cols)
+    return md.feature_importance_tiers(_modelling_frame(spark, data_dir))
 
 
 def stacked_meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame, t = _modelling_frame(spark, data_dir)
-    return md.stacked_meta_features(frame, t.renewal_spine)
+    t = Tables(spark, data_dir)
+    return md.stacked_meta_features(t.current_lines(), t.claim_rows(), t.renewal_spine)
 
 
 # ---- feature tables --------------------------------------------------------------
 
 
-def policy_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = Tables(spark, data_dir)
-    return ft.policy_feature_table(t.current_lines(), t.claim_rows(), t.renewal_spine)
+    return *ft.prepared(t.current_lines(), t.claim_rows()), t.renewal_spine
+
+
+def policy_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ft.policy_feature_table(*_prepared(spark, data_dir))
 
 
 def abt_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return ft.abt_feature_table(t.current_lines(), t.claim_rows(), t.renewal_spine, t.policy_exclusions)
+    return ft.abt_feature_table(*_prepared(spark, data_dir), Tables(spark, data_dir).policy_exclusions)
 
 
 def abt_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    lines, claims = ft.prepared(t.current_lines(), t.claim_rows())
+    facts = _prepared(spark, data_dir)
     return ft.abt_join(
-        ft.policy_feature_table(lines, claims, t.renewal_spine),
-        ft.abt_feature_table(lines, claims, t.renewal_spine, t.policy_exclusions),
+        ft.policy_feature_table(*facts), ft.abt_feature_table(*facts, Tables(spark, data_dir).policy_exclusions)
     )
 
 
 def merged_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return ft.merged_feature_table(t.current_lines(), t.claim_rows(), t.renewal_spine, t.policy_exclusions)
+    return ft.merged_feature_table(*_prepared(spark, data_dir), Tables(spark, data_dir).policy_exclusions)

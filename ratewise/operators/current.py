@@ -2,7 +2,7 @@
 
 ``current_lines``: policy lines with exact repeats counted once and, per
 (policy_number, insurance_coverage), only the latest row by recorded_at
-(ties: highest premium, then the remaining columns for a total order).
+(ties: highest premium; copies that still tie complete one another).
 
 ``claim_rows``: claim lines with exact repeats counted once.
 
@@ -20,13 +20,15 @@ POLICY_KEY = ["policy_number", "insurance_coverage"]
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Keep one row per ``key``: the greatest by ``order``; remaining ties go to the row
-    whose other columns sort first with nulls last (the most complete copy)."""
-    rest = [c for c in df.columns if c not in key and c not in order]
-    w = Window.partitionBy(*key).orderBy(
-        *[F.col(c).desc_nulls_last() for c in order], *[F.col(c).asc_nulls_last() for c in rest]
-    )
-    return df.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
+    """One row per ``key``: the greatest by ``order``.
+
+    Copies that tie become one row with the smallest non-null value of each
+    column. No column decides about another, so a job that needs two columns
+    reads those, the key and ``order`` only.
+    """
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    latest = df.withColumn("_rank", F.rank().over(w)).where("_rank = 1")
+    return latest.groupBy(*key).agg(*[F.min(c).alias(c) for c in df.columns if c not in key]).select(df.columns)
 
 
 def current_lines(policy_lines: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@
 * ``merged_feature_table``: the two joined, plus tariffs, identifiers,
   differences and claim history.
 
-Current lines and claim rows are checkpointed once, hash-partitioned by
-``policy_number``; every per-policy block is then a narrow aggregate of that
-data and the joins between blocks are co-partitioned, so the many blocks add
-no shuffles of the fact tables.
+All take current lines and claim rows as ``prepared`` returns them: checkpointed
+once, hash-partitioned by ``policy_number``. Every per-policy block is then a
+narrow aggregate of that data. A few blocks at a time are joined and
+checkpointed, so that no task holds the sort and hash buffers of all of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,22 +33,33 @@ from ratewise.plans import targets as tg
 from ratewise.session import cut_lineage
 
 PN = "policy_number"
+BLOCKS_AT_ONCE = 5
+
+
+def _attach_all(base: DataFrame, blocks: dict[str, DataFrame]) -> DataFrame:
+    """Left-join each block on policy_number; a column whose name is taken gets its block's name in front."""
+    out, taken = base, set(base.columns)
+    named = list(blocks.items())
+    for start in range(0, len(named), BLOCKS_AT_ONCE):
+        part = base.select(PN)
+        for name, block in named[start : start + BLOCKS_AT_ONCE]:
+            names = {c: f"{name}_{c}" if c in taken else c for c in block.columns if c != PN}
+            if taken & set(names.values()):
+                raise ValueError(f"{name}: columns {sorted(taken & set(names.values()))} exist already")
+            part = part.join(block.select(PN, *[F.col(c).alias(n) for c, n in names.items()]), PN, "left")
+            taken |= set(names.values())
+        out = out.join(cut_lineage(part), PN, "left")
+    return out
 
 
-def _attach_all(base: DataFrame, parts: list[DataFrame]) -> DataFrame:
-    """Left-join each part on policy_number, skipping columns already present."""
-    out, seen = base, set(base.columns)
-    for part in parts:
-        cols = [c for c in part.columns if c != PN and c not in seen]
-        if cols:
-            out = out.join(part.select(PN, *cols), PN, "left")
-            seen.update(cols)
-    return out
+def _blocks(functions: list[Callable[..., DataFrame]], *tables: DataFrame) -> dict[str, DataFrame]:
+    return {f.__name__: f(*tables) for f in functions}
 
 
 def _entity_keys(lines: DataFrame) -> DataFrame:
-    return ef.policy_frame(lines).select(
-        PN, "distribution_channel", "iply_area", "aassured_zip", "vehicle_make_and_model1"
+    """Each policy's entity keys, checkpointed because many blocks join them."""
+    return cut_lineage(
+        ef.policy_frame(lines).select(PN, "distribution_channel", "iply_area", "aassured_zip", "vehicle_make_and_model1")
     )
 
 
@@ -60,98 +73,102 @@ def prepared(lines: DataFrame, claims: DataFrame) -> tuple[DataFrame, DataFrame]
     return cut_lineage(lines), cut_lineage(claims)
 
 
+ENTITY_KEYS = {
+    "channel": "distribution_channel",
+    "area": "iply_area",
+    "zip": "aassured_zip",
+    "model1": "vehicle_make_and_model1",
+}
+
+
 def policy_feature_table(lines: DataFrame, claims: DataFrame, spine: DataFrame) -> DataFrame:
-    lines, claims = prepared(lines, claims)
     keys = _entity_keys(lines)
-    parts = [
-        pf.premium_stats(lines),
-        pf.insured_amount_stats(lines),
-        pf.deductible_stats(lines),
-        pf.policy_head(lines),
-        pf.coverage_group_counts(lines),
-        pf.coverage_count(lines),
-        pf.group_premium_pivot(lines),
-        pf.zero_amount_no_future(lines),
-        pf.zero_premium_count(lines),
-        pf.withdrawn_counts(lines),
-        pf.policy_age_bands(lines),
-        pf.vehicle_class(lines),
-        pf.legal_person(lines),
-        pf.prior_flag(lines),
-        pf.age_interactions(lines),
-        pf.premium_interactions(lines),
-        pf.coefficient_premium(lines),
-        pf.seat_engine_interactions(lines),
-        pf.code_premium(lines),
-        cf.claim_count(claims, spine),
-        cf.claim_loss_stats(claims, spine),
-        cf.claim_recovery(claims, spine),
-        cf.claim_deductible_fault(claims, spine),
-        cf.claim_driver_age(claims, spine),
-        cf.claim_category_counts(claims, spine),
-        cf.claimants_per_claim(claims, spine),
-        cf.no_fault_share(claims, spine),
-        cf.claim_gap_stats(claims, spine),
-        cf.claims_by_nature_relation(claims, spine),
-        cf.at_fault_premium(claims, lines, spine),
-        cf.status_change(claims, lines, spine),
-        cf.claim_exposure_products(claims, lines, spine),
-        cf.ratios(claims, lines, spine),
-        enc.hash_encode(lines),
-        tg.oof_model_premium_mean(lines, spine),
-        tg.oof_model_next_premium_mean(lines, spine),
-        tg.oof_coverage_profile(lines, spine),
-    ]
-    for key, name in (
-        ("distribution_channel", "channel"),
-        ("iply_area", "area"),
-        ("aassured_zip", "zip"),
-        ("vehicle_make_and_model1", "model1"),
+    blocks = _blocks(
+        [
+            pf.premium_stats,
+            pf.insured_amount_stats,
+            pf.deductible_stats,
+            pf.policy_head,
+            pf.coverage_group_counts,
+            pf.coverage_count,
+            pf.group_premium_pivot,
+            pf.zero_amount_no_future,
+            pf.zero_premium_count,
+            pf.withdrawn_counts,
+            pf.policy_age_bands,
+            pf.vehicle_class,
+            pf.legal_person,
+            pf.prior_flag,
+            pf.age_interactions,
+            pf.premium_interactions,
+            pf.coefficient_premium,
+            pf.seat_engine_interactions,
+            pf.code_premium,
+            enc.hash_encode,
+        ],
+        lines,
+    )
+    blocks |= _blocks(
+        [
+            cf.claim_count,
+            cf.claim_loss_stats,
+            cf.claim_recovery,
+            cf.claim_deductible_fault,
+            cf.claim_driver_age,
+            cf.claim_category_counts,
+            cf.claimants_per_claim,
+            cf.no_fault_share,
+            cf.claim_gap_stats,
+            cf.claims_by_nature_relation,
+        ],
+        claims,
+        spine,
+    )
+    blocks |= _blocks([cf.at_fault_premium, cf.status_change, cf.claim_exposure_products, cf.ratios], claims, lines, spine)
+    blocks |= _blocks([tg.oof_model_premium_mean, tg.oof_model_next_premium_mean, tg.oof_coverage_profile], lines, spine)
+    for name, key in ENTITY_KEYS.items():
+        blocks[f"{name}_codes"] = _attach_by_key(keys, dense_codes(lines, key, "code"), key, name)
+    for name, find in (
+        ("channel", cl.channel_clusters),
+        ("area", cl.area_clusters),
+        ("zip", cl.zip_clusters),
+        ("model1", cl.model1_clusters),
     ):
-        parts.append(_attach_by_key(keys, dense_codes(lines, key, "code"), key, name))
-    parts += [
-        _attach_by_key(keys, cl.channel_clusters(lines), "distribution_channel", "channel"),
-        _attach_by_key(keys, cl.area_clusters(lines), "iply_area", "area"),
-        _attach_by_key(keys, cl.zip_clusters(lines), "aassured_zip", "zip"),
-        _attach_by_key(keys, cl.zip_short_clusters(lines).withColumnRenamed("cluster", "short_cluster"), "aassured_zip", "zip"),
-        _attach_by_key(keys, cl.model1_clusters(lines), "vehicle_make_and_model1", "model1"),
-    ]
-    cov, _ = pc.coverage_pca(lines, spine)
-    clm, _ = pc.claim_pca(claims, spine)
-    parts += [
-        cov.select(PN, *[F.col(c).alias(f"coverage_{c}") for c in cov.columns if c != PN]),
-        clm.select(PN, *[F.col(c).alias(f"claim_{c}") for c in clm.columns if c != PN]),
-    ]
-    return _attach_all(spine.select(PN, "split"), parts)
+        blocks[find.__name__] = _attach_by_key(keys, find(lines), ENTITY_KEYS[name], name)
+    short = cl.zip_short_clusters(lines).withColumnRenamed("cluster", "short_cluster")
+    blocks["zip_short_clusters"] = _attach_by_key(keys, short, "aassured_zip", "zip")
+    for name, (scores, _) in (("coverage", pc.coverage_pca(lines, spine)), ("claim", pc.claim_pca(claims, spine))):
+        blocks[f"{name}_pca"] = scores.select(PN, *[F.col(c).alias(f"{name}_{c}") for c in scores.columns if c != PN])
+    return _attach_all(spine.select(PN, "split"), blocks)
 
 
 def abt_feature_table(lines: DataFrame, claims: DataFrame, spine: DataFrame, exclusions: DataFrame) -> DataFrame:
-    lines, claims = prepared(lines, claims)
     keys = _entity_keys(lines)
     clean = tg.training_set_clean(spine, exclusions, lines).select(PN, F.lit(1).alias("in_model_spine"), "label")
-    parts = [
-        clean,
-        pf.coverage_detail(lines),
-        pf.group_profile10(lines),
-        pf.premium_profile10(lines),
-        pf.sex_age_band(lines),
-        pf.vehicle_bands(lines),
-        pf.age_times_premium(lines),
-        cf.paid_totals(claims, spine),
-        ef.is_claim_flags(lines, claims),
-        ef.insured_portfolio(lines),
-        _attach_by_key(keys, ef.area_premium_quartiles(lines), "iply_area", "area"),
-        _attach_by_key(keys, ef.area_claim_rate(lines, claims), "iply_area", "area"),
-        _attach_by_key(keys, ef.area_replacement_cost(lines), "iply_area", "area"),
-        _attach_by_key(keys, ef.model_group_premium(lines), "vehicle_make_and_model1", "model"),
-        _attach_by_key(keys, ef.model_claim_rate(lines, claims), "vehicle_make_and_model1", "model"),
-        _attach_by_key(keys, ef.model_profile(lines), "vehicle_make_and_model1", "model"),
-        _attach_by_key(keys, ef.channel_premium(lines), "distribution_channel", "channel"),
-        _attach_by_key(keys, ef.channel_replacement_cost(lines), "distribution_channel", "channel"),
-        _attach_by_key(keys, ef.channel_claim_rate(lines, claims), "distribution_channel", "channel"),
-    ]
-    out = _attach_all(spine.select(PN, "split"), parts)
-    return out.fillna(0, subset=["in_model_spine"])
+    blocks = {"training_set_clean": clean}
+    blocks |= _blocks(
+        [
+            pf.coverage_detail,
+            pf.group_profile10,
+            pf.premium_profile10,
+            pf.sex_age_band,
+            pf.vehicle_bands,
+            pf.age_times_premium,
+            ef.insured_portfolio,
+        ],
+        lines,
+    )
+    blocks |= _blocks([cf.paid_totals], claims, spine) | _blocks([ef.is_claim_flags], lines, claims)
+    by_line = {
+        "area": [ef.area_premium_quartiles, ef.area_replacement_cost],
+        "model": [ef.model_group_premium, ef.model_profile],
+        "channel": [ef.channel_premium, ef.channel_replacement_cost],
+    }
+    by_claim = {"area": ef.area_claim_rate, "model": ef.model_claim_rate, "channel": ef.channel_claim_rate}
+    for name, key in (("area", "iply_area"), ("model", "vehicle_make_and_model1"), ("channel", "distribution_channel")):
+        tables = _blocks(by_line[name], lines) | _blocks([by_claim[name]], lines, claims)
+        blocks |= {block: _attach_by_key(keys, table, key, name) for block, table in tables.items()}
+    return _attach_all(spine.select(PN, "split"), blocks).fillna(0, subset=["in_model_spine"])
 
 
 # Columns of the second table carried into the first by ``abt_join``: coverage
@@ -175,28 +192,25 @@ ABT_JOIN_COLUMNS = [
 
 
 def abt_join(policy_table: DataFrame, abt_table: DataFrame) -> DataFrame:
+    """The first table with the named columns of the second; those whose names are taken start with ``abt_``."""
     named = [c for c in abt_table.columns if c in ABT_JOIN_COLUMNS or c.startswith(ABT_JOIN_PREFIXES)]
-    carried = [c for c in named if c not in policy_table.columns]
+    carried = [F.col(c).alias(f"abt_{c}" if c in policy_table.columns else c) for c in named]
     return policy_table.join(abt_table.select(PN, *carried), PN, "left")
 
 
 def merged_feature_table(
     lines: DataFrame, claims: DataFrame, spine: DataFrame, exclusions: DataFrame
 ) -> DataFrame:
-    lines, claims = prepared(lines, claims)
     joined = abt_join(policy_feature_table(lines, claims, spine), abt_feature_table(lines, claims, spine, exclusions))
     ids = ef.policy_entities(lines).join(dense_codes(lines, "insured_id", "insured_code"), "insured_id", "left").join(
         dense_codes(lines.withColumnRenamed("vehicle_identifier", "vehicle"), "vehicle", "vehicle_code"), "vehicle", "left"
     )
-    extra = [
-        pf.human_coefficients(lines),
-        pf.engine_class(lines),
-        pf.equipment_note(lines).drop("note"),
-        pf.depreciation_limits(lines),
-        ef.entity_claim_history(lines, claims),
-        ef.vehicle_portfolio(lines),
-        cf.cause_flags(claims, spine),
-        cf.premium_coefficient_products(claims, lines, spine),
-        ids.select(PN, "insured_code", "vehicle_code"),
-    ]
-    return _attach_all(joined, extra)
+    blocks = _blocks([pf.human_coefficients, pf.engine_class, pf.depreciation_limits, ef.vehicle_portfolio], lines)
+    blocks |= {
+        "equipment_note": pf.equipment_note(lines).drop("note"),
+        "entity_claim_history": ef.entity_claim_history(lines, claims),
+        "cause_flags": cf.cause_flags(claims, spine),
+        "premium_coefficient_products": cf.premium_coefficient_products(claims, lines, spine),
+        "codes": ids.select(PN, "insured_code", "vehicle_code"),
+    }
+    return _attach_all(cut_lineage(joined), blocks)

@@ -1,21 +1,13 @@
 WITH current_lines AS (
-    SELECT * EXCLUDE (pick) FROM (
-        SELECT *, row_number() OVER (
+    SELECT policy_number, insurance_coverage, min(COLUMNS(* EXCLUDE (policy_number, insurance_coverage, place)))
+    FROM (
+        SELECT *, rank() OVER (
             PARTITION BY policy_number, insurance_coverage
-            ORDER BY recorded_at DESC, premium DESC,
-                insured_id ASC NULLS LAST, prior_policy_number ASC NULLS LAST, cancellation ASC NULLS LAST, vehicle_identifier ASC NULLS LAST,
-                vehicle_make_and_model1 ASC NULLS LAST, vehicle_make_and_model2 ASC NULLS LAST, manafactured_year_and_month ASC NULLS LAST, engine_displacement_cc ASC NULLS LAST,
-                imported_or_domestic_car ASC NULLS LAST, coding_of_vehicle_branding_type ASC NULLS LAST, qpt ASC NULLS LAST, fpt ASC NULLS LAST,
-                main_insurance_coverage_group ASC NULLS LAST, insured_amount1 ASC NULLS LAST, insured_amount2 ASC NULLS LAST, insured_amount3 ASC NULLS LAST,
-                coverage_deductible_if_applied ASC NULLS LAST, replacement_cost_of_insured_vehicle ASC NULLS LAST, distribution_channel ASC NULLS LAST, multiple_products ASC NULLS LAST,
-                lia_class ASC NULLS LAST, plia_acc ASC NULLS LAST, pdmg_acc ASC NULLS LAST, fassured ASC NULLS LAST,
-                ibirth ASC NULLS LAST, dbirth ASC NULLS LAST, fsex ASC NULLS LAST, fmarriage ASC NULLS LAST,
-                aassured_zip ASC NULLS LAST, iply_area ASC NULLS LAST, fequipment1 ASC NULLS LAST, fequipment2 ASC NULLS LAST,
-                fequipment3 ASC NULLS LAST, fequipment4 ASC NULLS LAST, fequipment5 ASC NULLS LAST, fequipment6 ASC NULLS LAST,
-                fequipment9 ASC NULLS LAST, nequipment9 ASC NULLS LAST
-        ) AS pick
-        FROM (SELECT DISTINCT * FROM policy_lines)
-    ) WHERE pick = 1
+            ORDER BY recorded_at DESC NULLS LAST, premium DESC NULLS LAST
+        ) AS place
+        FROM policy_lines
+    ) WHERE place = 1
+    GROUP BY policy_number, insurance_coverage
 )
 SELECT policy_number, coalesce(age, m) AS age_filled, tot_premium, coalesce(age, m) * tot_premium AS age_x_premium
 FROM (SELECT policy_number, CAST(CASE WHEN (regexp_full_match(ib, '(0[1-9]|1[0-2])/[0-9]{4}') AND CAST(substr(ib, 4, 4) AS INTEGER) BETWEEN 1 AND 2016) THEN 2016 - CAST(substr(ib, 4, 4) AS INTEGER) END AS DOUBLE) AS age, tot_premium
