@@ -6,7 +6,8 @@ place. Only surroundings of anchors that occur in several places are sorted.
 They are dealt to shards by anchor, each shard sorts its surroundings in a
 suffix array, and neighbours in it that share ``length`` bytes are repeats.
 
-A text that occurs several times is sorted once; it is repeated as a whole.
+A text that occurs several times is sorted once; it is repeated as a whole. So
+are surroundings with equal bytes.
 Surroundings of anchors that occur very often are dealt again by most of the
 string's own bytes, so that no anchor fills a shard.
 """
@@ -176,6 +177,15 @@ def shared_sides(keys: np.ndarray, sides: np.ndarray) -> np.ndarray:
     return out | (sides == 0)
 
 
+def copies(rows: np.ndarray, keys: np.ndarray, left: np.ndarray, right: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows whose bytes another row has too, all of them repeats; and one row of each kind, in the order given, to be sorted."""
+    columns = (digests, right[rows], left[rows], keys[rows])
+    order = np.lexsort(columns)
+    new = np.r_[True, np.any([c[order][1:] != c[order][:-1] for c in columns], axis=0)]
+    alone = new & np.r_[new[1:], True]
+    return rows[order[~alone]], rows[np.sort(order[new])]
+
+
 def covered(keys: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, left: np.ndarray, right: np.ndarray, data: bytes, length: int) -> list[tuple[np.ndarray, ...]]:
     """Owner, start and end of all repeats among these surroundings, whose bytes stand end to end in ``data``."""
     sizes = ends - starts
@@ -183,8 +193,9 @@ def covered(keys: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.n
     order = np.lexsort((starts, owners, keys))
     same = np.r_[False, (keys[order][1:] == keys[order][:-1]) & (owners[order][1:] == owners[order][:-1]) & (starts[order][1:] == starts[order][:-1])]
     order = order[~same]  # the same place, sent by several tasks
+    copied, order = copies(order, keys, left, right, np.array([xxh3_64_intdigest(data[o : o + n]) for o, n in zip(offsets[order].tolist(), sizes[order].tolist())], np.uint64))
     order = order[shared_sides(keys[order], left[order]) | shared_sides(keys[order], right[order])]
-    out = []
+    out = [(owners[copied], starts[copied], ends[copied])]
     block, held = [], 0
     for i, row in enumerate(order.tolist()):
         block.append(row)
