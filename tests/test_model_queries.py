@@ -6,9 +6,11 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewise import jobs
 from ratewise.plans import clusters as cl
+from ratewise.plans import modelling as md
 from ratewise.plans import policy_features as pf
 from ratewise.sources.tables import Tables
 
@@ -88,3 +90,20 @@ def test_renewal_classifier_scores_every_test_policy(spark, small_dir):
     assert tests.exceptAll(out.select("policy_number")).count() == 0
     bad = out.where("renew_prob < 0 or renew_prob > 1 or renew_class not in (0, 1)").count()
     assert bad == 0
+
+
+def test_premium_regressor_beats_the_median(spark, medium_dir):
+    t = Tables(spark, medium_dir)
+    frame = md.modelling_frame(t.current_lines(), t.claim_rows(), t.renewal_spine, t.policy_exclusions)
+    metrics = {}
+    md.premium_regressor(frame, metrics)
+    assert metrics["holdout_mae"] < metrics["median_mae"]
+
+
+def test_out_of_fold_probabilities_tell_renewals(spark, medium_dir):
+    spine = Tables(spark, medium_dir).renewal_spine
+    out = jobs.oof_purchase_probability(spark, medium_dir).join(spine, "policy_number").cache()
+    assert out.count() == spine.count()
+    assert out.where("buy_prob is null or buy_prob < 0 or buy_prob > 1").count() == 0
+    train = out.where("split = 'train' and next_premium is not null")
+    assert md.auc(train.withColumn("label", (F.col("next_premium") > 500).cast("int")), "buy_prob") >= 0.6
