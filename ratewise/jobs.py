@@ -8,7 +8,10 @@ the plan functions in ``ratewise.plans``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise.plans import claim_features as cf
 from ratewise.plans import clusters as cl
@@ -17,12 +20,17 @@ from ratewise.plans import encoders as enc
 from ratewise.plans import feature_tables as ft
 from ratewise.plans import modelling as md
 from ratewise.plans import entity_features as ef
+from ratewise.plans import category_features as ca
 from ratewise.plans import policy_features as pf
+from ratewise.plans import portfolio as po
 from ratewise.plans import targets as tg
-from ratewise.sources import ingest
-from ratewise.sources.tables import Tables, table_path
+from ratewise.session import run_folder, stored
+from ratewise.sources import exchange, ingest
+from ratewise.sources.tables import POLICY_LINES, Tables, table_path
 from ratewise.streaming import lines as stream
 
+log = logging.getLogger(__name__)
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).current_lines()
@@ -343,7 +351,7 @@ def ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return tg.training_set_clean(t.renewal_spine, t.policy_exclusions, t.current_lines())
+    return stored(tg.training_set_clean(t.renewal_spine, t.policy_exclusions, t.current_lines()), "training-set")
 
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,19 +374,25 @@ def oof_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_vote_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tg.zero_vote_ensemble(Tables(spark, data_dir).premium_submissions)
+    return stored(tg.zero_vote_ensemble(Tables(spark, data_dir).premium_submissions), "ensemble")
 
 
 # ---- ingest (batch and streaming) -------------------------------------------
 
 
 def policy_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.clean_policy_lines(Tables(spark, data_dir).policy_lines)
+    """Write the current-line table and the rows without a key to a new shared folder; returns the table."""
+    target = run_folder(spark, "policy-lines")
+    log.info("policy lines: %s", ingest.ingest_policy_lines(spark, table_path(data_dir, "policy_lines"), target))
+    return spark.read.parquet(f"{target}/current")
 
 
 def claim_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return ingest.clean_claim_lines(t.claim_lines, t.policy_lines)
+    """Write the clean claim lines and the rows without a key to a new shared folder; returns the table."""
+    target = run_folder(spark, "claim-lines")
+    counts = ingest.ingest_claim_lines(spark, table_path(data_dir, "claim_lines"), table_path(data_dir, "policy_lines"), target)
+    log.info("claim lines: %s", counts)
+    return spark.read.parquet(f"{target}/clean")
 
 
 def policy_line_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,7 +461,7 @@ def premium_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renewal_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.renewal_scoring(_modelling_frame(spark, data_dir))
+    return stored(md.renewal_scoring(_modelling_frame(spark, data_dir)), "submission")
 
 
 def oof_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,3 +503,73 @@ def abt_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.merged_feature_table(*_prepared(spark, data_dir), Tables(spark, data_dir).policy_exclusions)
+
+
+# ---- category features, reports, exchange ----------------------------------------
+
+
+def import_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ca.import_code_counts(_lines(spark, data_dir))
+
+
+def group_amount_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ca.group_amount_pivot(_lines(spark, data_dir))
+
+
+def cleaning_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ca.cleaning_policy(_lines(spark, data_dir))
+
+
+def claim_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ca.claim_category_flags(t.claim_lines, t.renewal_spine)
+
+
+def claim_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ca.claim_code_counts(*_claims_spine(data_dir, spark))
+
+
+def code_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ca.code_interactions(*_claims_lines_spine(spark, data_dir))
+
+
+def loss_ratio_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return po.loss_ratio_by_coverage(t.claim_rows(), t.current_lines())
+
+
+def premium_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return po.premium_tier_summary(t.current_lines(), t.renewal_spine)
+
+
+def policy_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return po.policy_line_history(Tables(spark, data_dir).policy_lines)
+
+
+def linked_policy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return po.linked_policy_groups(_lines(spark, data_dir))
+
+
+def policy_summary_refresh(spark: SparkSession, data_dir: str, since: str = "2016-07-01 00:00:00") -> DataFrame:
+    """Write the summary of all lines before ``since``, then one brought up to date with the later lines."""
+    t = Tables(spark, data_dir)
+    first = po.policy_summary(t.policy_lines.where(F.col("recorded_at") < since), t.claim_lines.where(F.col("reported_at") < since))
+    return stored(po.refreshed_summary(stored(first, "summary"), t.policy_lines, t.claim_lines, since), "summary")
+
+
+def policy_lines_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all policy lines as CSV files and read them back."""
+    path = run_folder(spark, "policy-lines-csv")
+    exchange.write_csv(Tables(spark, data_dir).policy_lines, path)
+    return exchange.read_csv(spark, path, POLICY_LINES)
+
+
+def exclusion_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both exclusion lists as plain id files, read them back and look their policies up."""
+    t, folder = Tables(spark, data_dir), run_folder(spark, "exclusions")
+    lists = {}
+    for name in ("duplicate_policy", "wrong_dbirth"):
+        exchange.write_ids(t.policy_exclusions.where(F.col("list_name") == name).select("policy_number"), f"{folder}/{name}")
+        lists[name] = exchange.read_ids(spark, f"{folder}/{name}", "policy_number")
+    return exchange.listed_policies(lists, t.renewal_spine)

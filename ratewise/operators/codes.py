@@ -17,7 +17,7 @@ from ratewise.session import cut_lineage
 
 
 def rank_sorted(rows: DataFrame, order: list[Column], code: str = "code") -> DataFrame:
-    """``rows`` with an int column ``code``: each row's 0-based position in ``order``.
+    """``rows`` with a long column ``code``: each row's 0-based position in ``order``.
 
     ``order`` must be a total order over ``rows`` (ties get arbitrary but
     consistent positions).
@@ -29,7 +29,7 @@ def rank_sorted(rows: DataFrame, order: list[Column], code: str = "code") -> Dat
     within = Window.partitionBy("_part").orderBy(*order)
     return (
         tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(code, (F.col("_off") + F.row_number().over(within) - 1).cast("int"))
+        .withColumn(code, F.col("_off") + F.row_number().over(within) - 1)
         .drop("_part", "_off")
     )
 
@@ -37,7 +37,7 @@ def rank_sorted(rows: DataFrame, order: list[Column], code: str = "code") -> Dat
 def dense_codes(df: DataFrame, column: str, code: str = "code") -> DataFrame:
     """(value, code) for every distinct non-null value of ``column`` in ``df`` (binary order)."""
     distinct = df.select(column).where(F.col(column).isNotNull()).distinct()
-    return rank_sorted(distinct, [F.col(column).asc()], code)
+    return rank_sorted(distinct, [F.col(column).asc()], code).withColumn(code, F.col(code).cast("int"))
 
 
 def dense_codes_by(long: DataFrame, group: str, value: str, code: str = "code") -> DataFrame:
@@ -49,3 +49,11 @@ def dense_codes_by(long: DataFrame, group: str, value: str, code: str = "code")
     ranked = rank_sorted(distinct, [F.col(group).asc(), F.col(value).asc()], "_g")
     starts = ranked.groupBy(group).agg(F.min("_g").alias("_start"))
     return ranked.join(starts, group).select(group, value, (F.col("_g") - F.col("_start")).cast("int").alias(code))
+
+
+def contiguous_part(place: Column, n: Column, k: int) -> Column:
+    """Which of ``k`` contiguous parts of ``n`` rows holds ``place`` (both from 0); sizes differ by one at most, earlier parts are larger."""
+    size = F.floor(n / k)
+    larger = n - size * k  # so many parts hold one row more
+    edge = larger * (size + 1)
+    return F.when(place < edge, F.floor(place / (size + 1))).otherwise(larger + F.floor((place - edge) / size))

@@ -249,7 +249,7 @@ def model_claim_rate(lines: DataFrame, claims: DataFrame) -> DataFrame:
     key = "vehicle_make_and_model1"
     rates = _claim_rate(policy_frame(lines), claims, key)
     ranked = rank_sorted(rates, [F.col("claim_rate").desc(), F.col(key).asc_nulls_last()], "_rank")
-    return ranked.select(key, "n_policies", "n_claimed", "claim_rate", (F.col("_rank") + 1).alias("rate_rank"))
+    return ranked.select(key, "n_policies", "n_claimed", "claim_rate", (F.col("_rank") + 1).cast("int").alias("rate_rank"))
 
 
 def model_profile(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators.codes import rank_sorted
+from ratewise.operators.codes import contiguous_part, rank_sorted
 
 PN = "policy_number"
 RENEW_THRESHOLD = 500.0
@@ -55,11 +55,7 @@ def fold_assignment(spine: DataFrame, k: int = 5) -> DataFrame:
     n = train.agg(F.count("*").alias("_n"))
     # One row holding n: broadcast next to every policy.
     r = ranked.join(F.broadcast(n), how="inner")
-    q = F.floor(F.col("_n") / k)
-    rem = F.col("_n") - q * k
-    big = rem * (q + 1)  # policies in the first ``rem`` folds, which hold q + 1 each
-    i = F.col("_i")
-    fold = F.when(i < big, F.floor(i / (q + 1))).otherwise(rem + F.floor((i - big) / q))
+    fold = contiguous_part(F.col("_i"), F.col("_n"), k)
     return r.select(PN, fold.cast("int").alias("fold"))
 
 
