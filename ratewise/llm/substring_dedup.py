@@ -169,12 +169,12 @@ def surroundings(data: bytes, at: np.ndarray, anchor: np.ndarray, often: np.ndar
 
 
 def shared_sides(keys: np.ndarray, sides: np.ndarray) -> np.ndarray:
-    """Which rows have a side that another row of their key has too, or one that tells nothing."""
+    """Which rows have a side that another row of their key has too, or a key of which one row's side tells nothing."""
     order = np.lexsort((sides, keys))
     same = (keys[order][1:] == keys[order][:-1]) & (sides[order][1:] == sides[order][:-1])
     out = np.zeros(len(keys), bool)
     out[order] = np.r_[False, same] | np.r_[same, False]
-    return out | (sides == 0)
+    return out | np.isin(keys, keys[sides == 0])
 
 
 def copies(rows: np.ndarray, keys: np.ndarray, left: np.ndarray, right: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -51,6 +51,17 @@ def test_made_up_passages(spark, frequent, monkeypatch):
     check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 200)
 
 
+def test_lines_repeated_a_different_number_of_times(spark):
+    # Made-up letters: a line that follows itself closely in one text and less often in the other.
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    texts = []
+    for n in range(64, 138, 3):
+        line = some(n)
+        texts += [line * 4, some(30) + line * (2 if n > 99 else 3) + some(40), some(9) + line + some(150)]
+    check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 200)
+
+
 def test_long_texts_are_anchored_alike_in_slices(monkeypatch):
     data = bytes(random.Random(1).choices(b"abc", k=5000))
     whole = [set(x[2].tolist()) for x in sd.anchored([(1, data), (2, data[:300]), (3, data[7:])], 200)]
