@@ -2,32 +2,33 @@
 
 The filter stores how often each word and word pair occurs, in powers of two:
 a count of level n is entered n times, each time with its level. Probing levels
-until one is missing gives the count back. Its segments are built where the
-counts meet, one for each bucket of hashes, and are broadcast together.
+until one is missing gives the count back. Its segments, one for each bucket of
+hashes, are as large as their entries need. No task holds more than one: texts
+send their distinct words and pairs to the buckets in chunks, and each segment
+is built and probed where they meet. Only the levels found travel back.
 
-Beside it stands a plain unigram model with exact counts. The commonest words
-are broadcast (``HEAD`` at most); rarer ones meet their counts by bucket.
+Beside it stands a plain unigram model, whose exact counts travel with them.
 Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ratewise.llm import hashing
 from ratewise.llm.tokens import parts
 from ratewise.session import cut_lineage
 
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and for what precedes its start
-HEAD = 1 << 19
-FILTER_BYTES = 64 << 20
+CHUNK = 2000
+ENTRY_BITS = 12
 PROBES = 3
 LEVELS = 48
 PAIR_SHARE = 0.05
@@ -60,124 +61,109 @@ def spots(keys: np.ndarray, level: np.ndarray | int, bits: int) -> list[np.ndarr
     return [((x + np.uint64(i) * step) % np.uint64(bits)).astype(np.int64) for i in range(PROBES)]
 
 
-def segment(keys: np.ndarray, levels: np.ndarray, size: int) -> bytes:
-    """A Bloom filter of ``size`` bytes with every level of each key up to its own.
-
-    When that would leave under six bits for an entry, the rarest keys are left
-    to the smoothing: those below the lowest level with which the rest fits.
-    """
-    entries = np.array([levels[levels >= low].sum() for low in range(1, LEVELS)])
-    low = 1 + int(np.argmax(entries * 6 <= size * 8))
-    keys, levels = keys[levels >= low], levels[levels >= low]
+def segment(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """A Bloom filter with every level of each key up to its own, and ``ENTRY_BITS`` for each entry."""
+    size = max(64, int(levels.sum()) * ENTRY_BITS // 8)
     out = np.zeros(size * 8, np.uint8)
     for level in range(1, int(levels.max(initial=0)) + 1):
         for spot in spots(keys[levels >= level], level, size * 8):
             out[spot] = 1
-    return np.packbits(out, bitorder="little").tobytes()
-
-
-@dataclass
-class PairModel:
-    """The filter, the tokens and distinct words behind it, and the exact counts of common words."""
-
-    bits: np.ndarray  # buckets x bytes
-    tokens: int
-    types: int
-    mass: float  # of all words' counts as the filter has them
-    words: np.ndarray
-    counts: np.ndarray
-
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """Counts as the filter has them: the middle of the highest level found, 0 if there is none."""
-        level, left, at = np.zeros(len(keys), np.int64), keys, np.arange(len(keys))
-        bucket = (keys % np.uint64(len(self.bits))).astype(np.int64)
-        size = self.bits.shape[1]
-        flat = self.bits.ravel()
-        for n in range(1, LEVELS):
-            hit = np.ones(len(left), bool)
-            for spot in spots(left, n, size * 8):
-                hit &= (flat[bucket * size + (spot >> 3)] >> (spot & 7).astype(np.uint8)) & 1 == 1
-            left, at, bucket = left[hit], at[hit], bucket[hit]
-            if not len(left):
-                break
-            level[at] = n
-        return count_at(level)
-
-    def score(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """log10 probability of each text under the smoothed pair model."""
-        alone = self.count(tokens)
-        single = (alone + 1) / (self.mass + self.types + 1)
-        before = np.r_[0, alone[:-1]]
-        pairs = token_pairs(tokens)
-        starts = np.cumsum(lengths) - lengths
-        before[starts] = self.count(np.array([END]))[0]
-        pair = np.minimum(self.count(pairs) / np.maximum(before, 1), 1)
-        return np.add.reduceat(np.log10(PAIR_SHARE * pair + (1 - PAIR_SHARE) * single), starts)
+    return np.packbits(out, bitorder="little")
+
+
+def levels_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The highest level of each key that a segment has, 0 if there is none."""
+    level, left, at = np.zeros(len(keys), np.uint8), keys, np.arange(len(keys))
+    for n in range(1, LEVELS):
+        hit = np.ones(len(left), bool)
+        for spot in spots(left, n, len(bits) * 8):
+            hit &= (bits[spot >> 3] >> (spot & 7).astype(np.uint8)) & 1 == 1
+        left, at = left[hit], at[hit]
+        if not len(left):
+            break
+        level[at] = n
+    return level
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Parts of batches whose second column is a text, each with a key made of its place in the input and its texts."""
+    place = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for part in parts(batch, CHUNK):
+            yield xxh3_64_intdigest("\n".join(t or "" for t in part.column(1).to_pylist()).encode(), seed=place) >> 1, part
+            place += 1
+
 
+def planes(packed: bytes) -> bytes:
+    """Packed ascending keys byte by byte: their highest bytes then stand in runs, which the shuffle compresses."""
+    return np.frombuffer(packed, np.uint8).reshape(-1, 8).T.tobytes()
 
-def count_tokens(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
-    """Counts of all words and word pairs, packed by bucket, as each task has pre-aggregated them."""
+
+def keys_of(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def count_tokens(docs: DataFrame, buckets: int) -> DataFrame:
+    """Distinct words (kind 0) and word pairs (kind 1) of each chunk, packed by bucket, with their counts in training texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in parts(batch, 2000):
-                tokens, _ = text_tokens(part.column(0).to_pylist())
-                for kind, keys in ((0, tokens), (1, token_pairs(tokens))):
-                    found, n = hashing.totals(keys, np.ones(len(keys), np.int64))
-                    bucket, packed = zip(*hashing.dealt(found, buckets, n.astype(np.uint32)))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(bucket, pa.int32()), pa.repeat(pa.scalar(kind, pa.int32()), len(bucket)), *(pa.array(c, pa.binary()) for c in zip(*packed))],
-                        ["bucket", "kind", "keys", "counts"],
-                    )
-
-    return docs.select(text_col).mapInArrow(count, "bucket int, kind int, keys binary, counts binary")
-
-
-def train(docs: DataFrame, text_col: str = "text") -> tuple[PairModel, DataFrame]:
-    """The model of all these texts, and their exact word counts packed by bucket."""
-    spark = docs.sparkSession
-    buckets = max(64, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    read = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    size = max(64, min(FILTER_BYTES, read // 10) // buckets)
-
-    def build(table: pa.Table) -> pa.Table:
-        bucket, kinds = table.column("bucket")[0], table.column("kind").to_numpy()
-        found = []
-        for kind in (0, 1):
-            own = table.filter(pa.array(kinds == kind))
-            found.append(hashing.totals(hashing.unpacked(own.column("keys"), np.uint64), hashing.unpacked(own.column("counts"), np.uint32).astype(np.int64)))
-        (words, n), (pairs, m) = found
-        often = m > 1
-        filled = segment(np.r_[words, pairs[often]], levels_of(np.r_[n, m[often]]), size)
-        sizes = np.bincount(levels_of(n), minlength=LEVELS) if len(n) else np.zeros(LEVELS, np.int64)
-        return pa.table(
-            {"bucket": [bucket.as_py()], "bits": [filled], "words": [words.tobytes()], "counts": [n.tobytes()], "tokens": [int(n.sum())], "sizes": [sizes.tolist()]},
-            schema=pa.schema([("bucket", pa.int32()), ("bits", pa.binary()), ("words", pa.binary()), ("counts", pa.binary()), ("tokens", pa.int64()), ("sizes", pa.list_(pa.int64()))]),
-        )
+        for chunk, part in chunks(batches):
+            tokens, lengths = text_tokens(part.column(1).to_pylist())
+            learnt = np.repeat(part.column(2).to_numpy(zero_copy_only=False).astype(np.int64), lengths)
+            for kind, keys in ((0, tokens), (1, token_pairs(tokens))):
+                found, n = hashing.totals(keys, learnt)
+                bucket, packed = zip(*hashing.dealt(found, buckets, n.astype(np.uint32)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket, pa.int32()), *(pa.repeat(pa.scalar(x, t), len(bucket)) for x, t in ((chunk, pa.int64()), (kind, pa.int32()))), pa.array([planes(x) for x, _ in packed]), pa.array([c for _, c in packed])],
+                    ["bucket", "chunk", "kind", "keys", "counts"],
+                )
 
-    built = cut_lineage(
-        count_tokens(docs, text_col, buckets)
-        .groupBy("bucket")
-        .applyInArrow(build, "bucket int, bits binary, words binary, counts binary, tokens long, sizes array<long>")
+    return docs.mapInArrow(count, "bucket int, chunk long, kind int, keys binary, counts binary")
+
+
+def answer(table: pa.Table) -> pa.Table:
+    """For each row of one bucket the levels of its keys, and of words the exact counts; and a row with the bucket's totals."""
+    kinds = table.column("kind").to_numpy()
+    asked = [keys_of(x) for x in table.column("keys").to_pylist()]
+    known = []
+    for kind in (0, 1):
+        counts = hashing.unpacked(table.column("counts").filter(pa.array(kinds == kind)), np.uint32).astype(np.int64)
+        keys, n = hashing.totals(np.concatenate([np.zeros(0, np.uint64), *(x for x, k in zip(asked, kinds) if k == kind)]), counts)
+        known.append((keys[n > kind], n[n > kind]))  # pairs seen once stay out
+    (words, n), (pairs, m) = known
+    bits = segment(np.r_[words, pairs], levels_of(np.r_[n, m]))
+    levels, counts = [], []
+    for kind, keys in zip(kinds, asked):
+        levels.append(levels_in(bits, keys).tobytes())
+        exact = np.zeros(0 if kind else len(keys), np.int64)
+        if not kind and len(words):
+            at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
+            exact = np.where(words[at] == keys, n[at], 0)
+        counts.append(exact.tobytes())
+    rows = len(kinds)
+    return pa.table(
+        {
+            "chunk": pa.array([*table.column("chunk").to_pylist(), None], pa.int64()),
+            "kind": pa.array([*kinds.tolist(), None], pa.int32()),
+            "bucket": pa.array([*table.column("bucket").to_pylist(), None], pa.int32()),
+            "levels": pa.array([*levels, None], pa.binary()),
+            "counts": pa.array([*counts, None], pa.binary()),
+            "tokens": pa.array([None] * rows + [int(n.sum())], pa.int64()),
+            "types": pa.array([None] * rows + [len(n)], pa.int64()),
+            "mass": pa.array([None] * rows + [float(count_at(levels_of(n)).sum())], pa.float64()),
+        }
     )
-    bits = np.zeros((buckets, size), np.uint8)
-    tokens, sizes = 0, np.zeros(LEVELS, np.int64)
-    for row in built.select("bucket", "bits", "tokens", "sizes").toLocalIterator():
-        bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
-        tokens += row.tokens
-        sizes += row.sizes
-    above = np.cumsum(sizes[::-1])[::-1]
-    least = 1 << max(0, int(np.argmax(above <= HEAD)) - 1)
-
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, n = (hashing.unpacked(batch.column(i), t) for i, t in ((0, np.uint64), (1, np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(words[n >= least].view(np.int64)), pa.array(n[n >= least])], ["word", "n"])
-
-    head = built.select("words", "counts").mapInArrow(common, "word long, n long").toArrow()
-    words, n = head.column("word").to_numpy().view(np.uint64), head.column("n").to_numpy()
-    order = np.argsort(words)
-    return PairModel(bits, tokens, int(sizes.sum()), float(count_at(np.arange(LEVELS)) @ sizes), words[order], n[order]), built.select("bucket", "words", "counts")
+
+
+def answered(keys: np.ndarray, buckets: int, answers: pa.Table, column: str, dtype: type) -> np.ndarray:
+    """What the buckets say of each key; they have the distinct keys of a chunk in the order in which it dealt them."""
+    found, place = np.unique(keys, return_inverse=True)
+    said = hashing.unpacked(answers.column(column), dtype)
+    if len(said) != len(found):
+        raise RuntimeError("the texts to score changed between two reads of them; store them first")
+    out = np.empty(len(found), dtype)
+    out[np.argsort(found % np.uint64(buckets), kind="stable")] = said
+    return out[place]
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,68 +173,45 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     Returns one row for each input row: the id column, ``n_tokens``,
     ``n_known`` (tokens that training has), ``train_tokens``, ``base_score``
     (add-one unigram model) and ``score`` (pair model), both log10.
-    With nothing to learn from, every token is unknown.
+    With nothing to learn from, every token is unknown. The texts are read
+    twice and must come in the same order, as they do from files.
     """
-    model, words = train(docs.where(training), text_col)
-    buckets = len(model.bits)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = shared.value, TaskContext.get().partitionId() << 40
-        names = ["row", id_col, "n_tokens", "n_known", "base", "score", "bucket", "rows", "words"]
-        for batch in batches:
-            for part in parts(batch):
-                tokens, lengths = text_tokens(part.column(1).to_pylist())
-                starts = np.cumsum(lengths) - lengths
-                at = np.minimum(np.searchsorted(model.words, tokens), max(0, len(model.words) - 1))
-                known = model.words[at] == tokens if len(model.words) else np.zeros(len(tokens), bool)
-                base = np.zeros(len(tokens))
-                base[known] = np.log10(model.counts[at[known]] + 1)
-                rows = row + np.arange(len(lengths))
-                row += len(lengths)
-                n = len(lengths)
-                none = pa.nulls(n, pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows), part.column(0), pa.array(lengths), pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.add.reduceat(base, starts)), pa.array(model.score(tokens, lengths)), pa.nulls(n, pa.int32()), none, none],
-                    names,
-                )
-                rare = list(hashing.dealt(tokens[~known], buckets, np.repeat(rows, lengths)[~known]))
-                if rare:
-                    n = len(rare)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.nulls(n, pa.int64()), pa.nulls(n, part.column(0).type), *(pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())), pa.array([b for b, _ in rare], pa.int32()), pa.array([x[1] for _, x in rare]), pa.array([x[0] for _, x in rare])],
-                        names,
-                    )
-
+    docs = docs.select(id_col, text_col, F.coalesce(training, F.lit(False)).alias("_learnt"))
+    buckets = max(64, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    answers = cut_lineage(
+        count_tokens(docs, buckets)
+        .groupBy("bucket")
+        .applyInArrow(answer, "chunk long, kind int, bucket int, levels binary, counts binary, tokens long, types long, mass double")
+    )
+    total, types, mass = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("types"), F.sum("mass")).first())
     id_type = docs.schema[id_col].dataType.simpleString()
-    scored = cut_lineage(
-        docs.select(id_col, text_col).mapInArrow(
-            score, f"row long, `{id_col}` {id_type}, n_tokens long, n_known long, base double, score double, bucket int, rows binary, words binary"
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, part in chunks(batches):
+            yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(chunk, pa.int64()), part.num_rows), part.column(0), part.column(1)], ["chunk", id_col, "_text"])
+
+    def score(texts: pa.Table, said: pa.Table) -> pa.Table:
+        tokens, lengths = text_tokens(texts.column("_text").to_pylist())
+        starts = np.cumsum(lengths) - lengths
+        said = said.sort_by("bucket")
+        of_words, of_pairs = (said.filter(pa.array(said.column("kind").to_numpy() == kind)) for kind in (0, 1))
+        exact = answered(tokens, buckets, of_words, "counts", np.int64)
+        alone = count_at(answered(tokens, buckets, of_words, "levels", np.uint8).astype(np.int64))
+        pairs = count_at(answered(token_pairs(tokens), buckets, of_pairs, "levels", np.uint8).astype(np.int64))
+        before = np.r_[alone[-1], alone[:-1]]  # every text ends in the end token, which precedes the next one's start
+        pair = np.minimum(pairs / np.maximum(before, 1), 1)
+        single = (alone + 1) / (mass + types + 1)
+        return pa.table(
+            {
+                id_col: texts.column(id_col),
+                "n_tokens": lengths.astype(np.int64),
+                "n_known": np.add.reduceat((exact > 0).astype(np.int64), starts),
+                "train_tokens": np.full(len(lengths), total, np.int64),
+                "base_score": np.add.reduceat(np.log10(exact + 1), starts) - lengths * np.log10(total + types + 1),
+                "score": np.add.reduceat(np.log10(PAIR_SHARE * pair + (1 - PAIR_SHARE) * single), starts),
+            }
         )
-    )
 
-    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        """Sums over the rare words of each row."""
-        words, n = hashing.unpacked(known.column("words"), np.uint64), hashing.unpacked(known.column("counts"), np.int64)
-        tokens, rows = hashing.unpacked(asked.column("words"), np.uint64), hashing.unpacked(asked.column("rows"), np.int64)
-        if len(words) and len(tokens):
-            at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-            hit = words[at] == tokens
-            rows, place = np.unique(rows[hit], return_inverse=True)
-            sums = np.bincount(place, np.log10(n[at[hit]] + 1), len(rows)).astype(float), np.bincount(place, minlength=len(rows))
-        else:
-            rows, sums = rows[:0], (np.zeros(0), np.zeros(0, np.int64))
-        return pa.table({"row": rows, "rare_base": sums[0], "rare_known": sums[1].astype(np.int64)})
-
-    asked = scored.where("bucket is not null").select("bucket", "rows", "words")
-    rare = asked.groupBy("bucket").cogroup(words.groupBy("bucket")).applyInArrow(look_up, "row long, rare_base double, rare_known long")
-    rare = rare.groupBy("row").agg(F.sum("rare_base").alias("rare_base"), F.sum("rare_known").alias("rare_known"))
-    weight = float(np.log10(model.tokens + model.types + 1))
-    return scored.where("bucket is null").join(rare, "row", "left").select(
-        id_col,
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * weight).alias("base_score"),
-        "score",
-    )
+    texts = docs.mapInArrow(keyed, f"chunk long, `{id_col}` {id_type}, _text string").groupBy("chunk")
+    said = answers.where("chunk is not null").select("chunk", "kind", "bucket", "levels", "counts").groupBy("chunk")
+    return texts.cogroup(said).applyInArrow(score, f"`{id_col}` {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

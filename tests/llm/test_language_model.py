@@ -16,9 +16,9 @@ def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", text), None]
 
 
-@pytest.mark.parametrize("head", [3, lm.HEAD])
-def test_unigram_scores_equal_brute_force(odd_docs, docs, head, monkeypatch):
-    monkeypatch.setattr(lm, "HEAD", head)
+@pytest.mark.parametrize("chunk", [7, lm.CHUNK])
+def test_unigram_scores_equal_brute_force(odd_docs, docs, chunk, monkeypatch):
+    monkeypatch.setattr(lm, "CHUNK", chunk)
     for df in (odd_docs, docs):
         rows = df.collect()
         counts = Counter(t for r in rows if r.doc_id % 7 != 2 for t in tokens(r.text))
@@ -40,9 +40,17 @@ def test_pair_model_beats_the_unigram_model_on_held_out_text(docs):
 def test_the_filter_returns_levels_and_has_no_false_misses():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 3000).astype(np.uint64)
     counts = np.random.default_rng(2).integers(1, 1000, 3000)
-    model = lm.PairModel(np.frombuffer(lm.segment(keys, lm.levels_of(counts), 1 << 15), np.uint8)[None], 1, 1, 1.0, keys, counts)
-    assert (model.count(keys) >= np.exp2(lm.levels_of(counts) - 1)).all()
-    assert (model.count(keys + np.uint64(1)) == 0).mean() > 0.9
+    bits = lm.segment(keys, lm.levels_of(counts))
+    assert (lm.levels_in(bits, keys) >= lm.levels_of(counts)).all()
+    assert (lm.levels_in(bits, keys + np.uint64(1)) == 0).mean() > 0.9
+
+
+def test_segments_grow_with_their_entries():
+    for n in (1_000, 100_000):
+        keys = np.random.default_rng(n).integers(0, 1 << 63, n).astype(np.uint64)
+        bits = lm.segment(keys, np.ones(n, np.int64))
+        assert (lm.levels_in(bits, keys) > 0).all()
+        assert (lm.levels_in(bits, keys + np.uint64(1)) == 0).mean() > 0.9
 
 
 def test_nothing_to_learn_from_and_empty_table(odd_docs, no_docs):
