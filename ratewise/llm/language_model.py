@@ -129,7 +129,7 @@ def answer(table: pa.Table) -> pa.Table:
     for kind in (0, 1):
         counts = hashing.unpacked(table.column("counts").filter(pa.array(kinds == kind)), np.uint32).astype(np.int64)
         keys, n = hashing.totals(np.concatenate([np.zeros(0, np.uint64), *(x for x, k in zip(asked, kinds) if k == kind)]), counts)
-        known.append((keys[n > kind], n[n > kind]))  # pairs seen once stay out
+        known.append((keys[n > 0], n[n > 0]))
     (words, n), (pairs, m) = known
     bits = segment(np.r_[words, pairs], levels_of(np.r_[n, m]))
     levels, counts = [], []

@@ -53,6 +53,13 @@ def test_segments_grow_with_their_entries():
         assert (lm.levels_in(bits, keys + np.uint64(1)) == 0).mean() > 0.9
 
 
+def test_pairs_seen_once_count(spark):
+    # Made-up texts: both held-out ones have the same words, only the first has a pair that training has.
+    rows = [(0, "one two three four"), (1, "five six seven eight"), (2, "one two"), (3, "one six")]
+    found = {r.doc_id: r.score for r in lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 2).collect()}
+    assert found[2] > found[3] + 0.1
+
+
 def test_nothing_to_learn_from_and_empty_table(odd_docs, no_docs):
     found = lm.score_texts(odd_docs, F.lit(False)).collect()
     assert len(found) == odd_docs.count() and all(r.n_known == 0 and r.base_score == 0 for r in found)
