@@ -7,9 +7,9 @@ They are dealt to shards by anchor, each shard sorts its surroundings in a
 suffix array, and neighbours in it that share ``length`` bytes are repeats.
 
 A text that occurs several times is sorted once; it is repeated as a whole. So
-are surroundings with equal bytes.
+are surroundings with equal bytes, which a task sends to a shard once a batch.
 Surroundings of anchors that occur very often are dealt again by most of the
-string's own bytes, so that no anchor fills a shard.
+string's own bytes, so that strings which only share the anchor part.
 """
 
 from __future__ import annotations
@@ -168,6 +168,46 @@ def surroundings(data: bytes, at: np.ndarray, anchor: np.ndarray, often: np.ndar
     return out
 
 
+def sent_surroundings(texts: Iterator[tuple[int, bytes]], several: hashing.KeyFilter, frequent: hashing.KeyFilter, buckets: int, length: int) -> Iterator[pa.RecordBatch]:
+    """Surroundings of repeated anchors, packed by bucket of their shard key.
+
+    Of surroundings with equal bytes one is sent to be sorted. All of them are
+    repeats, so their places (``copied``) go to buckets of their texts instead.
+    """
+    names = ["bucket", "keys", "owners", "starts", "ends", "left", "right", "data", "copied"]
+
+    def batch(held: dict[int, list], copied: set[tuple[int, int, int]]) -> pa.RecordBatch:
+        rows = []
+        for bucket, own in held.items():
+            keys, owners, starts, ends, left, right, parts = zip(*own)
+            numbers = [np.array(c, np.int64).tobytes() for c in (owners, starts, ends)]
+            hashes = [np.array(c, np.uint64).tobytes() for c in (keys, left, right)]
+            rows.append((bucket, hashes[0], *numbers, *hashes[1:], b"".join(parts), b""))
+        if copied:
+            owners, starts, ends = np.array(list(copied), np.int64).T
+            rows += [(bucket, *[b""] * 7, b"".join(x)) for bucket, x in hashing.dealt(owners.astype(np.uint64), buckets, starts, ends)]
+        bucket, *columns = zip(*rows)
+        return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names)
+
+    held, kinds, copied, size = {}, {}, set(), 0
+    for owner, data, at, anchor in anchored(texts, length):
+        hit = several.may_hold(anchor)
+        for key, start, end, *sides in surroundings(data, at[hit], anchor[hit], frequent.may_hold(anchor[hit]), length):
+            place, part = (owner, start, end), data[start:end]
+            first = kinds.setdefault((key, *sides, part), place)
+            if first is place:
+                held.setdefault(key % buckets, []).append((key, *place, *sides, part))
+                size += end - start
+            elif first != place:
+                copied |= {first, place}
+                size += 24
+        if size >= 1 << 23:
+            yield batch(held, copied)
+            held, kinds, copied, size = {}, {}, set(), 0
+    if held:
+        yield batch(held, copied)
+
+
 def shared_sides(keys: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """Which rows have a side that another row of their key has too, or a key of which one row's side tells nothing."""
     order = np.lexsort((sides, keys))
@@ -256,34 +296,13 @@ def repeated_spans(docs: DataFrame, length: int, text_col: str = "text") -> Data
     filters = spark.sparkContext.broadcast((hashing.KeyFilter(anchor, "anchor"), hashing.KeyFilter(anchor.where(F.col("n") > FREQUENT), "anchor")))
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
-        size = 0
-
-        def batch() -> pa.RecordBatch:
-            columns = []
-            for own in held.values():
-                keys, owners, starts, ends, left, right, parts = zip(*own)
-                numbers = [np.array(c, np.int64).tobytes() for c in (owners, starts, ends)]
-                hashes = [np.array(c, np.uint64).tobytes() for c in (keys, left, right)]
-                columns.append([hashes[0], *numbers, *hashes[1:], b"".join(parts)])
-            return pa.RecordBatch.from_arrays([pa.array(list(held), pa.int32()), *(pa.array(c, pa.binary()) for c in zip(*columns))], ["bucket", "keys", "owners", "starts", "ends", "left", "right", "data"])
-
-        several, frequent = filters.value
-        for owner, data, at, anchor in anchored(unseen_texts(batches, length), length):
-            hit = several.may_hold(anchor)
-            for key, start, end, *sides in surroundings(data, at[hit], anchor[hit], frequent.may_hold(anchor[hit]), length):
-                held.setdefault(key % buckets, []).append((key, owner, start, end, *sides, data[start:end]))
-                size += end - start
-            if size >= 1 << 23:
-                yield batch()
-                held, size = {}, 0
-        if held:
-            yield batch()
+        yield from sent_surroundings(unseen_texts(batches, length), *filters.value, buckets, length)
 
     def sort(table: pa.Table) -> pa.Table:
         keys, left, right = (hashing.unpacked(table.column(c), np.uint64) for c in ("keys", "left", "right"))
         numbers = [hashing.unpacked(table.column(c), np.int64) for c in ("owners", "starts", "ends")]
-        found = covered(keys, *numbers, left, right, b"".join(table.column("data").to_pylist()), length)
+        found = covered(keys, *numbers, left, right, b"".join(table.column("data").to_pylist()), length) if len(keys) else []
+        found += [tuple(np.frombuffer(x, np.int64).reshape(3, -1)) for x in table.column("copied").to_pylist() if x]
         batches = list(packed_batches(((o.view(np.uint64), s, e) for o, s, e in found), buckets, ["owners", "starts", "ends"], 1 << 62))
         schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("owners", "starts", "ends"))])
         return pa.Table.from_batches(batches, schema)
@@ -292,7 +311,7 @@ def repeated_spans(docs: DataFrame, length: int, text_col: str = "text") -> Data
         return merged(*(hashing.unpacked(table.column(c), np.int64) for c in ("owners", "starts", "ends")))
 
     found = (
-        texts.mapInArrow(surround, "bucket int, keys binary, owners binary, starts binary, ends binary, left binary, right binary, data binary")
+        texts.mapInArrow(surround, "bucket int, keys binary, owners binary, starts binary, ends binary, left binary, right binary, data binary, copied binary")
         .groupBy("bucket")
         .applyInArrow(sort, "bucket int, owners binary, starts binary, ends binary")
         .groupBy("bucket")

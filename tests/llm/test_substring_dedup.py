@@ -62,6 +62,27 @@ def test_lines_repeated_a_different_number_of_times(spark):
     check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 200)
 
 
+@pytest.mark.parametrize("frequent", [False, True])
+def test_bytes_of_a_passage_are_sent_once(frequent):
+    # Made-up letters: one passage in many texts that differ around it.
+    class Every:
+        def __init__(self, hit):
+            self.hit = hit
+
+        def may_hold(self, keys):
+            return np.full(len(keys), self.hit)
+
+    rng = random.Random(7)
+    some = lambda n: bytes(rng.choices(b"abcdefgh", k=n))
+    passage = some(3000)
+
+    def sent(n):
+        batches = list(sd.sent_surroundings(((i, some(9) + passage + some(9)) for i in range(n)), Every(True), Every(frequent), 8, 200))
+        return sum(len(x) for b in batches for x in b.column("data").to_pylist())
+
+    assert sent(100) < 30 * sent(1)
+
+
 def test_long_texts_are_anchored_alike_in_slices(monkeypatch):
     data = bytes(random.Random(1).choices(b"abc", k=5000))
     whole = [set(x[2].tolist()) for x in sd.anchored([(1, data), (2, data[:300]), (3, data[7:])], 200)]
