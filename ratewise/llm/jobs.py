@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import exact_dedup, jaccard_join, language_id, language_model, packing, sharding, substring_dedup, tokens, vector_search
+from ratewise.llm import exact_dedup, jaccard_join, language_id, language_model, merkle, packing, sharding, substring_dedup, tokens, vector_search
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = tokens.encode_words(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
     pieces = packing.split_ids(encoded, limit=4096, end_id=1)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity=4096)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, checked against copies of which every other one (by checksum of its id) lost its line breaks."""
+    docs = documents(spark, data_dir)
+    stripped = F.when(language_id.checksum("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", *[merkle.row_digest("doc_id", "source", "lang", "n_chars", text).alias(c) for c, text in (("leaf", F.col("text")), ("changed", stripped))])
+    return merkle.prove(leaves, "doc_id", "source", "leaf", "changed", run=3)
