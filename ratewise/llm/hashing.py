@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -68,22 +70,36 @@ def unpacked(column, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
+def slices(batch: pa.RecordBatch, text_col: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts have about ``size`` bytes at most; a longer text is a part of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 class KeyFilter:
-    """Which 64-bit keys a set may hold: no false misses, 16 MB at most for a set of any size."""
+    """Which 64-bit keys a set may hold: no false misses. It has 8 to 16 bits for each
+    of ``size`` keys, so at most one of eight other keys passes; 16 MB where the
+    size isn't given."""
 
-    def __init__(self, keys: DataFrame, column: str):
-        place = F.pmod(F.col(column), F.lit(FILTER_BITS))
+    def __init__(self, keys: DataFrame, column: str, size: int | None = None):
+        self.places = FILTER_BITS if size is None else max(BITMAP_BITS, 1 << (8 * size).bit_length())
+        place = F.pmod(F.col(column), F.lit(self.places))
         rows = (
             keys.select(F.floor(place / BITMAP_BITS).cast("int").alias("part"), (place % BITMAP_BITS).alias("bit"))
             .groupBy("part")
             .agg(F.bitmap_construct_agg("bit").alias("bits"))
             .collect()
         )
-        self.bits = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+        self.bits = np.zeros((self.places // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
         for row in rows:
             self.bits[row.part] = np.frombuffer(row.bits, np.uint8)
         self.bits = self.bits.ravel()
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        place = keys.view(np.int64) % FILTER_BITS
+        place = keys.view(np.int64) % self.places
         return (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1

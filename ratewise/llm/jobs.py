@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import exact_dedup, jaccard_join, language_id, language_model, merkle, packing, sharding, substring_dedup, tokens, vector_search
+from ratewise.llm import byte_tokens, exact_dedup, jaccard_join, language_id, language_model, merkle, packing, phrases, sharding, substring_dedup, tokens, vector_search
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,15 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     stripped = F.when(language_id.checksum("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
     leaves = docs.select("doc_id", "source", *[merkle.row_digest("doc_id", "source", "lang", "n_chars", text).alias(c) for c, text in (("leaf", F.col("text")), ("changed", stripped))])
     return merkle.prove(leaves, "doc_id", "source", "leaf", "changed", run=3)
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text they decode to."""
+    encoded = byte_tokens.encode_bytes(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
+    count = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", count, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, of up to five words and 100 occurrences at least."""
+    return phrases.collocations(documents(spark, data_dir), threshold=100, longest=5, top=2000)
