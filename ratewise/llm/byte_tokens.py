@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from ratewise.llm.hashing import slices
 from ratewise.llm.lexicon import Lexicon, compiled
 from ratewise.llm.tokens import byte_letters
-from ratewise.session import run_folder
+from ratewise.session import cut_lineage, run_folder
 
 WORDS = 1 << 17  # in the lexicon, at most
 DISTINCT = 1 << 19  # words that a counting task holds before it passes them on
@@ -126,10 +126,17 @@ def word_counts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") ->
 
 
 def share_lexicon(docs: DataFrame, tokenizer_file: str, text_col: str = "text", words: int = WORDS) -> str:
-    """Compile the most frequent words of ``docs`` and hand the file to all workers; returns its name there."""
+    """Compile the most frequent words of ``docs``, ``words`` at most, and hand the file to all workers; returns its name there."""
     spark = docs.sparkSession
     tokenizer = byte_tokenizer(tokenizer_file)
-    frequent = word_counts(docs, tokenizer_file, text_col).where("n > 1").orderBy(F.col("n").desc(), "word").limit(words).collect()
+    counts = cut_lineage(word_counts(docs, tokenizer_file, text_col).where("n > 1").withColumn("scale", F.floor(8 * F.log2("n"))))
+    least, held = None, 0  # the smallest scale of frequencies from which on all words fit
+    for row in counts.groupBy("scale").count().orderBy(F.col("scale").desc()).collect():
+        held += row["count"]
+        if held > words:
+            break
+        least = row.scale
+    frequent = counts.where(F.col("scale") >= F.lit(least)).select("word").collect()
     content = compiled({r.word.encode(): tokenizer.merge(r.word) for r in frequent})
     folder = run_folder(spark, "lexicon")
     spark.createDataFrame([(bytearray(content),)], "value binary").select(F.col("value").cast("string")).coalesce(1).write.text(folder)

@@ -4,7 +4,9 @@ Most runs of words in a corpus are rare, and counting them all would take more
 memory than the corpus. A first pass sums hashes of all runs in mergeable
 summaries after Misra and Gries, one for each hash partition. A summary with more
 counters than its occurrences divided by the threshold keeps every run that
-reaches the threshold. A second pass counts what survived exactly, by its words.
+reaches the threshold. Words and pairs come first; a longer run can only be
+frequent if all its pairs are, so few of those need a counter at all. A last pass
+counts what survived exactly, by its words.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -24,7 +27,8 @@ from ratewise.session import cut_lineage
 
 BREAK = b"\xff"  # stands between pieces; no byte of a UTF-8 text
 SEPARATORS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
-HELD = 1 << 22  # counted hashes that a task holds before it passes them on
+HELD = 1 << 20  # counted hashes that a task holds before it passes them on
+SLICE = 1 << 20  # bytes of text whose runs are held at once
 BUCKET_BYTES = 1 << 25  # text for each hash partition
 LANES = 32
 
@@ -45,22 +49,29 @@ class Runs:
         self.lang = np.repeat(np.array([self.langs.index(n) for n in names], np.int32), [len(f) for f in found])
         self.seeds = np.array([xxh3_64_intdigest(n) for n in self.langs], np.uint64)
 
-    def __iter__(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length: where runs start, and their hashes, which differ by language."""
+    def of_lengths(self, pairs: KeyFilter | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length: where runs start, and their hashes, which differ by language.
+
+        Of runs of three words and more, those that hold a pair which ``pairs`` lacks are left out.
+        """
         at = np.flatnonzero(self.inside)
         h = mix(self.hashes[at] ^ self.seeds[self.lang[at]])
         yield 1, at, h
         for size in range(2, self.longest + 1):
-            on = self.inside[at + size - 1]
+            on = self.inside[at + size - 1] if size == 2 or not pairs else linked[at + size - 2]
             at = at[on]
             h = mix(h[on] * np.uint64(3) + self.hashes[at + size - 1])
             yield size, at, h
+            if size == 2 and pairs:
+                linked = np.zeros(len(self.ids), bool)
+                linked[at] = found = pairs.may_hold(h)
+                at, h = at[found], h[found]
 
     def counted(self, keep: KeyFilter) -> Iterator[tuple[str, int, str, int]]:
         """Language, length, words and count of the runs that ``keep`` may hold; length 0 counts all words."""
         for lang, n in enumerate(np.bincount(self.lang[self.inside], minlength=len(self.langs)).tolist()):
             yield self.langs[lang], 0, "", n
-        for size, at, h in self:
+        for size, at, h in self.of_lengths(keep):
             kept = keep.may_hold(h)
             at, h = at[kept], h[kept]
             while len(at):  # once, unless two runs have one hash
@@ -109,8 +120,8 @@ class Summary:
         return keys[counts + self.taken >= threshold]
 
 
-def frequent_hashes(docs: DataFrame, threshold: int, longest: int, buckets: int) -> DataFrame:
-    """Hashes (column ``key``) of all runs of words that occur ``threshold`` times, and of few others."""
+def frequent_hashes(docs: DataFrame, threshold: int, shortest: int, longest: int, buckets: int, pairs: Broadcast | None = None) -> DataFrame:
+    """Hashes (column ``key``) of all runs of ``shortest`` to ``longest`` words that occur ``threshold`` times, and of few others."""
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -125,8 +136,9 @@ def frequent_hashes(docs: DataFrame, threshold: int, longest: int, buckets: int)
             return pa.RecordBatch.from_arrays([pa.array(b, pa.int32()), pa.repeat(pa.scalar(None, pa.int64()), len(b)), pa.array(k, pa.binary()), pa.array(c, pa.binary())], names)
 
         for batch in batches:
-            for part in slices(batch, "text"):
-                keys = np.sort(np.concatenate([h for _, _, h in Runs(part.column("text").to_pylist(), part.column("lang").to_pylist(), longest)]))
+            for part in slices(batch, "text", SLICE):
+                runs = Runs(part.column("text").to_pylist(), part.column("lang").to_pylist(), longest)
+                keys = np.sort(np.concatenate([h for size, _, h in runs.of_lengths(pairs and pairs.value) if size >= shortest]))
                 if not len(keys):
                     continue
                 first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
@@ -168,14 +180,20 @@ def run_counts(docs: DataFrame, threshold: int, longest: int) -> DataFrame:
 
     The row of size 0 counts all words of a language.
     """
+    sc = docs.sparkSession.sparkContext
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shuffled = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    survivors = cut_lineage(frequent_hashes(docs, threshold, longest, max(shuffled, size // BUCKET_BYTES)))
-    keep = docs.sparkSession.sparkContext.broadcast(KeyFilter(survivors, "key", survivors.count()))
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+    short = cut_lineage(frequent_hashes(docs, threshold, 1, min(longest, 2), buckets))
+    pairs = sc.broadcast(KeyFilter(short, "key", short.count()))
+    survivors = short
+    if longest > 2:
+        survivors = short.union(cut_lineage(frequent_hashes(docs, threshold, 3, longest, buckets, pairs)))
+    keep = sc.broadcast(KeyFilter(survivors, "key", survivors.count()))
+    pairs.destroy()
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 rows = list(Runs(part.column("text").to_pylist(), part.column("lang").to_pylist(), longest).counted(keep.value))
                 if rows:
                     yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["lang", "size", "phrase", "n"])
