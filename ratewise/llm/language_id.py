@@ -10,7 +10,6 @@ table codes the whole text shortest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 SLICE = 1 << 19
 # Lower-case letters and the bytes of other scripts count; all else separates words.
 SYMBOLS = np.zeros(256, np.int64)
@@ -145,7 +143,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            texts = [t if t and LETTER.search(t) else None for t in batch.column(1).to_pylist()]
+            texts = [t if t and any(map(str.isalpha, t)) else None for t in batch.column(1).to_pylist()]
             if not model.languages:
                 texts = [None] * len(texts)
             total, coded = model.cost(texts) if model.languages else (np.zeros((len(texts), 1)), np.zeros(len(texts)))
@@ -174,7 +172,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t if t and LETTER.search(t) else None for t in batch.column(text_col).to_pylist()]
+            texts = [t if t and any(map(str.isalpha, t)) else None for t in batch.column(text_col).to_pylist()]
             total, coded = shared.value.cost(texts)
             yield batch.filter(pa.array(total.min(1, initial=np.inf) < np.log2(SIZE) * coded, pa.bool_()))
 

@@ -32,6 +32,7 @@ SLICE = 1 << 18
 BLOCK = 1 << 19
 FREQUENT = 2_000
 LANES = 8
+BUCKET_BYTES = 1 << 25  # of text for each shard, at most
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -230,8 +231,9 @@ def covered(keys: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.n
     """Owner, start and end of all repeats among these surroundings, whose bytes stand end to end in ``data``."""
     sizes = ends - starts
     offsets = np.cumsum(sizes) - sizes
-    order = np.lexsort((starts, owners, keys))
-    same = np.r_[False, (keys[order][1:] == keys[order][:-1]) & (owners[order][1:] == owners[order][:-1]) & (starts[order][1:] == starts[order][:-1])]
+    places = (ends, starts, owners, keys)
+    order = np.lexsort(places)
+    same = np.r_[False, np.all([c[order][1:] == c[order][:-1] for c in places], axis=0)]
     order = order[~same]  # the same place, sent by several tasks
     copied, order = copies(order, keys, left, right, np.array([xxh3_64_intdigest(data[o : o + n]) for o, n in zip(offsets[order].tolist(), sizes[order].tolist())], np.uint64))
     order = order[shared_sides(keys[order], left[order]) | shared_sides(keys[order], right[order])]
@@ -291,9 +293,10 @@ def repeated_spans(docs: DataFrame, length: int, text_col: str = "text") -> Data
     """Spans of bytes in repeated strings: ``key`` (xxhash64 of the text), ``starts`` and ``ends``, for texts that have any."""
     spark = docs.sparkSession
     texts = docs.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     anchor = cut_lineage(repeated_anchors(texts, length, buckets))
-    filters = spark.sparkContext.broadcast((hashing.KeyFilter(anchor, "anchor"), hashing.KeyFilter(anchor.where(F.col("n") > FREQUENT), "anchor")))
+    filters = spark.sparkContext.broadcast(tuple(hashing.KeyFilter(a, "anchor", a.count()) for a in (anchor, anchor.where(F.col("n") > FREQUENT))))
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from sent_surroundings(unseen_texts(batches, length), *filters.value, buckets, length)
@@ -334,7 +337,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     spans = repeated_spans(docs, length, text_col)
-    asked = docs.sparkSession.sparkContext.broadcast(hashing.KeyFilter(spans, "key"))
+    asked = docs.sparkSession.sparkContext.broadcast(hashing.KeyFilter(spans, "key", spans.count()))
     columns = docs.columns
     keyed = docs.withColumn("_key", F.xxhash64(text_col))
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.session import cut_lineage
+
 BLOCK = 256
 
 
@@ -41,7 +43,7 @@ class Best:
     def __init__(self, query_ids: np.ndarray, k: int):
         self.query_ids, self.k = query_ids, k
         self.floor = np.full(len(query_ids), -np.inf)
-        self.rows = np.empty((0, 3))
+        self.rows = tuple(np.empty(0, t) for t in (np.int64, np.float64, np.int64))  # query, score, id
 
     def add(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         scores = np.where(self.query_ids[queries][:, None] == ids, -np.inf, scores)
@@ -51,13 +53,13 @@ class Best:
         q, d = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
         if not len(q):
             return
-        rows = np.concatenate([self.rows, np.column_stack([queries[q], scores[q, d], ids[d]])])
-        rows = rows[np.lexsort((rows[:, 2], -rows[:, 1], rows[:, 0]))]
-        first = np.searchsorted(rows[:, 0], rows[:, 0])
-        rank = np.arange(len(rows)) - first
-        self.rows = rows[rank < self.k]
-        kth = rows[rank == self.k - 1]
-        self.floor[kth[:, 0].astype(int)] = kth[:, 1]
+        query, score, found = (np.concatenate(c) for c in zip(self.rows, (queries[q], scores[q, d], ids[d])))
+        order = np.lexsort((found, -score, query))
+        query, score, found = query[order], score[order], found[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        self.rows = tuple(c[rank < self.k] for c in (query, score, found))
+        kth = rank == self.k - 1
+        self.floor[query[kth]] = score[kth]
 
 
 def search_blocks(best: Best, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
@@ -111,9 +113,10 @@ def top_k(
                 if batch.num_rows:
                     longest = max(queries.shape[1], int(np.diff(batch.column(1).offsets.to_numpy()).max()))
                     search_blocks(best, queries, batch.column(0).to_numpy(), matrix(batch.column(1), longest)[:, : queries.shape[1]])
-            q, score, ids = best.rows.astype(np.int64).T
-            yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(ids), pa.array(score)], ["query_id", "id", "score"])
+            q, score, ids = best.rows
+            yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(ids), pa.array(score.astype(np.int64))], ["query_id", "id", "score"])
 
-        found = found.unionByName(index.mapInArrow(search, schema))
+        found = found.unionByName(cut_lineage(index.mapInArrow(search, schema)))
+        shared.destroy()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

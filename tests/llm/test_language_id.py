@@ -21,6 +21,11 @@ def test_odd_rows(odd_docs, docs, no_docs):
     assert {r.lang_pred for r in lid.identify(odd_docs, lid.train(no_docs)).collect()} == {"und"}
 
 
+def test_signs_are_no_letters(spark, docs):
+    signs = spark.createDataFrame([(1, "½ ² ①"), (2, "_ 7 ½ é")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in lid.identify(signs, lid.train(docs)).orderBy("doc_id").collect()] == [True, False]
+
+
 def test_code_lengths_are_those_of_a_distribution():
     counts = np.zeros((lid.SIZE,) * 3)
     counts[1, 2, 3], counts[1, 2, 4], counts[0, 2, 5] = 3, 1, 2

@@ -62,6 +62,14 @@ def test_lines_repeated_a_different_number_of_times(spark):
     check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 200)
 
 
+@pytest.mark.parametrize("frequent", [3, 2000])
+def test_texts_that_begin_with_rules(spark, frequent, monkeypatch):
+    # Made-up texts: lines of one sign, some longer than the limit by a few bytes.
+    monkeypatch.setattr(sd, "FREQUENT", frequent)
+    texts = ["=" * 201, "abc " + "=" * 2500, "=" * 230 + " one two", "unrelated words " * 3, "-" * 199 + "=" * 203, " " * 204 + "x"]
+    check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 200)
+
+
 @pytest.mark.parametrize("frequent", [False, True])
 def test_bytes_of_a_passage_are_sent_once(frequent):
     # Made-up letters: one passage in many texts that differ around it.

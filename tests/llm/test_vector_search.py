@@ -30,3 +30,9 @@ def test_ties_odd_vectors_and_few_rows(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert sorted(map(tuple, top_k(df, F.col("vec_id") % 10 == 0, 10, 1024).collect())) == brute_force(df.collect(), 10)
     assert top_k(df.limit(0), F.lit(True), 10, 1024).count() == 0
+
+
+def test_large_ids_come_back_whole(spark):
+    rows = [(2**63 - 1 - i, [float(i % 3), 1.0]) for i in range(40)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, top_k(df, F.col("vec_id") % 10 == 0, 10, 1024).collect())) == brute_force(df.collect(), 10)
