@@ -2,7 +2,7 @@
 
 ``current_lines``: policy lines with exact repeats counted once and, per
 (policy_number, insurance_coverage), only the latest row by recorded_at
-(ties: highest premium; copies that still tie complete one another).
+(ties: highest premium, then the row stored first).
 
 ``claim_rows``: claim lines with exact repeats counted once.
 
@@ -13,28 +13,32 @@ so a whole per-policy feature block costs a single exchange of the fact table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 POLICY_KEY = ["policy_number", "insurance_coverage"]
 
 
-def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """One row per ``key``: the greatest by ``order``.
+def latest_per_key(df: DataFrame, key: list[str], order: list[str], ties: list[Column] | None = None) -> DataFrame:
+    """One row per ``key``, taken whole: the greatest by ``order``.
 
-    Copies that tie become one row with the smallest non-null value of each
-    column. No column decides about another, so a job that needs two columns
-    reads those, the key and ``order`` only.
+    Of rows that tie, the first by ``ties`` is taken; by default that goes
+    through all other columns, so that it depends on nothing but the rows.
     """
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    latest = df.withColumn("_rank", F.rank().over(w)).where("_rank = 1")
-    return latest.groupBy(*key).agg(*[F.min(c).alias(c) for c in df.columns if c not in key]).select(df.columns)
+    ties = ties or [F.col(c).asc_nulls_last() for c in df.columns if c not in {*key, *order}]
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order], *ties)
+    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
 def current_lines(policy_lines: DataFrame) -> DataFrame:
-    return latest_per_key(
-        policy_lines.repartition("policy_number"), POLICY_KEY, ["recorded_at", "premium"]
-    )
+    """Current lines of a stored table.
+
+    Where a row stands in its file decides ties. That needs no other column, so
+    a job reads only those that it uses.
+    """
+    placed = policy_lines.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    latest = latest_per_key(placed.repartition("policy_number"), POLICY_KEY, ["recorded_at", "premium"], [F.col("_file"), F.col("_row")])
+    return latest.drop("_file", "_row")
 
 
 def claim_rows(claim_lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratewise.functions import scalars as fx
 from ratewise.operators.codes import contiguous_part, rank_sorted
 from ratewise.operators.components import components
-from ratewise.operators.current import claim_rows, current_lines
+from ratewise.operators.current import POLICY_KEY, claim_rows, latest_per_key
 from ratewise.operators.stats import null_safe_join
 from ratewise.plans.targets import PN, RENEW_THRESHOLD, training_policies
 
@@ -89,7 +89,9 @@ def linked_policy_groups(lines: DataFrame) -> DataFrame:
 
 def policy_summary(policy_lines: DataFrame, claim_lines: DataFrame) -> DataFrame:
     """Current coverages, their premium, distinct claims and the amount paid of every policy, from raw lines."""
-    held = current_lines(policy_lines).groupBy(PN).agg(F.count("*").alias("coverages"), F.sum("premium").alias("premium_total"))
+    # Rows that tie have one premium, so any of them will do.
+    current = latest_per_key(policy_lines.select(*POLICY_KEY, "recorded_at", "premium").repartition(PN), POLICY_KEY, ["recorded_at", "premium"])
+    held = current.groupBy(PN).agg(F.count("*").alias("coverages"), F.sum("premium").alias("premium_total"))
     lost = claim_rows(claim_lines).groupBy(PN).agg(F.count_distinct("claim_number").alias("claims"), F.sum(_paid()).alias("paid_total"))
     return held.join(lost, PN, "left").fillna(0, ["claims", "paid_total"])
 

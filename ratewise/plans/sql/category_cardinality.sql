@@ -1,13 +1,12 @@
 WITH current_lines AS (
-    SELECT policy_number, insurance_coverage, min(COLUMNS(* EXCLUDE (policy_number, insurance_coverage, place)))
+    SELECT * EXCLUDE (stored, place)
     FROM (
-        SELECT *, rank() OVER (
+        SELECT *, row_number() OVER (
             PARTITION BY policy_number, insurance_coverage
-            ORDER BY recorded_at DESC NULLS LAST, premium DESC NULLS LAST
+            ORDER BY recorded_at DESC NULLS LAST, premium DESC NULLS LAST, stored
         ) AS place
-        FROM policy_lines
+        FROM (SELECT *, row_number() OVER () AS stored FROM policy_lines)
     ) WHERE place = 1
-    GROUP BY policy_number, insurance_coverage
 )
 SELECT 'vehicle_make_and_model1' AS column_name, count(DISTINCT vehicle_make_and_model1) AS n_distinct FROM current_lines
 UNION ALL

@@ -1,13 +1,12 @@
 WITH current_lines AS (
-    SELECT policy_number, insurance_coverage, min(COLUMNS(* EXCLUDE (policy_number, insurance_coverage, place)))
+    SELECT * EXCLUDE (stored, place)
     FROM (
-        SELECT *, rank() OVER (
+        SELECT *, row_number() OVER (
             PARTITION BY policy_number, insurance_coverage
-            ORDER BY recorded_at DESC NULLS LAST, premium DESC NULLS LAST
+            ORDER BY recorded_at DESC NULLS LAST, premium DESC NULLS LAST, stored
         ) AS place
-        FROM policy_lines
+        FROM (SELECT *, row_number() OVER () AS stored FROM policy_lines)
     ) WHERE place = 1
-    GROUP BY policy_number, insurance_coverage
 )
 SELECT b.policy_number, t.third AS third_human_coefficient, t.human AS human_coefficient
 FROM (SELECT policy_number, regexp_replace(fsex, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS sex, CASE WHEN CASE WHEN (regexp_full_match(ibirth, '(0[1-9]|1[0-2])/[0-9]{4}') AND CAST(substr(ibirth, 4, 4) AS INTEGER) BETWEEN 1 AND 2016) THEN 2016 - CAST(substr(ibirth, 4, 4) AS INTEGER) END < 20 THEN 0 WHEN CASE WHEN (regexp_full_match(ibirth, '(0[1-9]|1[0-2])/[0-9]{4}') AND CAST(substr(ibirth, 4, 4) AS INTEGER) BETWEEN 1 AND 2016) THEN 2016 - CAST(substr(ibirth, 4, 4) AS INTEGER) END < 25 THEN 1 WHEN CASE WHEN (regexp_full_match(ibirth, '(0[1-9]|1[0-2])/[0-9]{4}') AND CAST(substr(ibirth, 4, 4) AS INTEGER) BETWEEN 1 AND 2016) THEN 2016 - CAST(substr(ibirth, 4, 4) AS INTEGER) END < 30 THEN 2 WHEN CASE WHEN (regexp_full_match(ibirth, '(0[1-9]|1[0-2])/[0-9]{4}') AND CAST(substr(ibirth, 4, 4) AS INTEGER) BETWEEN 1 AND 2016) THEN 2016 - CAST(substr(ibirth, 4, 4) AS INTEGER) END < 60 THEN 3 WHEN CASE WHEN (regexp_full_match(ibirth, '(0[1-9]|1[0-2])/[0-9]{4}') AND CAST(substr(ibirth, 4, 4) AS INTEGER) BETWEEN 1 AND 2016) THEN 2016 - CAST(substr(ibirth, 4, 4) AS INTEGER) END < 70 THEN 4 WHEN CASE WHEN (regexp_full_match(ibirth, '(0[1-9]|1[0-2])/[0-9]{4}') AND CAST(substr(ibirth, 4, 4) AS INTEGER) BETWEEN 1 AND 2016) THEN 2016 - CAST(substr(ibirth, 4, 4) AS INTEGER) END >= 70 THEN 5 END AS cls FROM (SELECT policy_number, arg_min(ibirth, (recorded_at, ibirth)) FILTER (WHERE ibirth IS NOT NULL) AS ibirth, arg_min(dbirth, (recorded_at, dbirth)) FILTER (WHERE dbirth IS NOT NULL) AS dbirth, arg_min(fsex, (recorded_at, fsex)) FILTER (WHERE fsex IS NOT NULL) AS fsex FROM current_lines GROUP BY policy_number)) b

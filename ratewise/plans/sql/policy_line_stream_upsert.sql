@@ -1,12 +1,11 @@
 WITH current_lines AS (
-    SELECT policy_number, insurance_coverage, min(COLUMNS(* EXCLUDE (policy_number, insurance_coverage, place)))
+    SELECT * EXCLUDE (place)
     FROM (
-        SELECT *, rank() OVER (
+        SELECT *, row_number() OVER (
             PARTITION BY policy_number, insurance_coverage
-            ORDER BY recorded_at DESC NULLS LAST, premium DESC NULLS LAST
+            ORDER BY recorded_at DESC NULLS LAST, premium DESC NULLS LAST, line
         ) AS place
-        FROM policy_lines
+        FROM policy_lines AS line
     ) WHERE place = 1
-    GROUP BY policy_number, insurance_coverage
 )
 SELECT * FROM current_lines WHERE policy_number IS NOT NULL AND insurance_coverage IS NOT NULL
