@@ -464,6 +464,20 @@ def renewal_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(md.renewal_scoring(_modelling_frame(spark, data_dir)), "submission")
 
 
+def renewal_round_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation results of every boosting round; the model refitted with the best number of rounds is saved beside them."""
+    table, model = md.select_rounds(_modelling_frame(spark, data_dir))
+    folder = run_folder(spark, "renewal-rounds")
+    model.write().save(f"{folder}/model")
+    table.coalesce(1).write.parquet(f"{folder}/rounds")
+    return spark.read.parquet(f"{folder}/rounds")
+
+
+def renewal_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the two-part renewal model does on policies that it hasn't seen, by decile of renewal probability."""
+    return md.renewal_holdout_report(_modelling_frame(spark, data_dir))
+
+
 def oof_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return md.oof_purchase_probability(t.current_lines(), t.claim_rows(), t.renewal_spine)
