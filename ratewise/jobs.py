@@ -403,6 +403,16 @@ def claim_line_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.claim_line_stream_dedupe(spark, table_path(data_dir, "claim_lines"))
 
 
+def policy_line_stream_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-line table after monthly deliveries, each read in a micro-batch of its own."""
+    return stream.policy_line_stream_late(spark, Tables(spark, data_dir).policy_lines)
+
+
+def claim_line_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim table of a dedupe stream that stopped before the deliveries of January 2016 and went on later."""
+    return stream.claim_line_stream_restart(spark, Tables(spark, data_dir).claim_lines)
+
+
 # ---- encodings, clusters, components -----------------------------------------
 
 
