@@ -18,11 +18,13 @@ from ratewise.plans import clusters as cl
 from ratewise.plans import components as pc
 from ratewise.plans import encoders as enc
 from ratewise.plans import feature_tables as ft
+from ratewise.plans import folds as fo
 from ratewise.plans import modelling as md
 from ratewise.plans import entity_features as ef
 from ratewise.plans import category_features as ca
 from ratewise.plans import policy_features as pf
 from ratewise.plans import portfolio as po
+from ratewise.plans import reconciliation as rc
 from ratewise.plans import targets as tg
 from ratewise.session import run_folder, stored
 from ratewise.sources import exchange, ingest
@@ -358,6 +360,12 @@ def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return tg.fold_assignment(Tables(spark, data_dir).renewal_spine, k=5)
 
 
+def stratified_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three folds of training policies with equal shares of renewals and no linked policies apart."""
+    t = Tables(spark, data_dir)
+    return fo.stratified_group_folds(t.current_lines(), t.renewal_spine, k=3)
+
+
 def oof_model_premium_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return tg.oof_model_premium_mean(t.current_lines(), t.renewal_spine)
@@ -395,6 +403,12 @@ def claim_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{target}/clean")
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return an account of all rows of a load: how many were kept, dropped or flagged, by reason."""
+    t = Tables(spark, data_dir)
+    return stored(rc.load_reconciliation(t.policy_lines, t.claim_lines, t.renewal_spine, t.policy_exclusions, t.current_lines()).coalesce(1), "load-account")
+
+
 def policy_line_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.policy_line_stream_upsert(spark, table_path(data_dir, "policy_lines"))
 

@@ -23,24 +23,24 @@ TRAIN_PREMIUM_CAP = 200000.0
 TARGET_CAP = 100000.0
 
 
-def training_set_clean(spine: DataFrame, exclusions: DataFrame, lines: DataFrame) -> DataFrame:
-    """Drop listed, high-premium and bad-target training rows; keep every scoring row; add the label."""
+def spine_outcomes(spine: DataFrame, exclusions: DataFrame, lines: DataFrame) -> DataFrame:
+    """``spine`` with ``outcome``: ``scoring``, ``training``, or the first rule by which a training row is dropped."""
     listed = exclusions.select(PN).distinct().withColumn("_listed", F.lit(True))
-    totals = (
-        lines.where(F.col("insured_amount3") != 0)
-        .groupBy(PN)
-        .agg(F.sum("premium").alias("_total"))
+    totals = lines.where(F.col("insured_amount3") != 0).groupBy(PN).agg(F.sum("premium").alias("_total"))
+    outcome = (
+        F.when(F.col("split") != "train", "scoring")
+        .when(F.col("_listed"), "listed")
+        .when(F.col("_total") >= TRAIN_PREMIUM_CAP, "premium_outlier")
+        .when(F.col("next_premium").isNull() | (F.col("next_premium") >= TARGET_CAP), "target_outlier")
+        .otherwise("training")
     )
-    s = spine.join(listed, PN, "left").join(totals, PN, "left")
-    is_train = F.col("split") == "train"
-    drop = (
-        F.coalesce(F.col("_listed"), F.lit(False))
-        | F.coalesce(F.col("_total") >= TRAIN_PREMIUM_CAP, F.lit(False))
-        | F.col("next_premium").isNull()
-        | (F.col("next_premium") >= TARGET_CAP)
-    )
-    kept = s.where(~is_train | ~drop)
-    label = F.when(~is_train, None).when(F.col("next_premium") > RENEW_THRESHOLD, 1).otherwise(0)
+    return spine.join(listed, PN, "left").join(totals, PN, "left").select(*spine.columns, outcome.alias("outcome"))
+
+
+def training_set_clean(spine: DataFrame, exclusions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Drop listed, high-premium and bad-target training rows; keep every scoring row; add the label."""
+    kept = spine_outcomes(spine, exclusions, lines).where(F.col("outcome").isin("scoring", "training"))
+    label = F.when(F.col("outcome") == "scoring", None).when(F.col("next_premium") > RENEW_THRESHOLD, 1).otherwise(0)
     return kept.select(PN, "next_premium", "split", label.cast("int").alias("label"))
 
 
