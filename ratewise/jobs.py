@@ -19,6 +19,7 @@ from ratewise.plans import components as pc
 from ratewise.plans import encoders as enc
 from ratewise.plans import feature_tables as ft
 from ratewise.plans import folds as fo
+from ratewise.plans import meta_store as ms
 from ratewise.plans import modelling as md
 from ratewise.plans import entity_features as ef
 from ratewise.plans import category_features as ca
@@ -511,6 +512,15 @@ def feature_importance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.feature_importance_tiers(_modelling_frame(spark, data_dir))
 
 
+def meta_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions by run and tier: a first session stores run 1 and half of run 2, a second one what is missing."""
+    t, folder = Tables(spark, data_dir), run_folder(spark, "meta-features")
+    frame = ms.store_frame(t.current_lines(), t.claim_rows(), t.renewal_spine, t.policy_exclusions)
+    ms.fit_missing(frame, folder, session=1, parts=ms.PARTS[:9])
+    ms.fit_missing(frame, folder, session=2)
+    return ms.read_store(frame, folder)
+
+
 def stacked_meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return md.stacked_meta_features(t.current_lines(), t.claim_rows(), t.renewal_spine)

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMMITTED = "_COMMITTED"  # ends a whole folder; the committer's own _SUCCESS can be switched off
+
 # Settings every job assumes: ANSI SQL (errors on bad casts are avoided with
 # try_* functions), UTC timestamps, adaptive execution with skew-join splitting.
 JOB_CONF = {
@@ -69,6 +71,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, which need not be this machine's."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, fs = hadoop_path(spark, path)
+    return fs.exists(found)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    found, fs = hadoop_path(spark, path)
+    fs.create(found, True).close()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     checkpoint_dir(df.sparkSession)
