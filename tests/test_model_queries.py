@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ratewise import jobs
 from ratewise.plans import clusters as cl
 from ratewise.plans import modelling as md
+from ratewise.plans.entity_features import entity_profile
 from ratewise.plans import policy_features as pf
 from ratewise.sources.tables import Tables
 
@@ -60,6 +62,16 @@ def test_every_key_gets_one_cluster(spark, small_dir, name, key, k):
     assert labels <= set(range(k))
 
 
+def test_every_profile_is_in_the_cluster_with_the_nearest_mean(spark, small_dir):
+    profiles = entity_profile(Tables(spark, small_dir).current_lines(), "distribution_channel")
+    rows = cl.cluster_profiles(profiles, "distribution_channel", 8).join(profiles, "distribution_channel").toPandas()
+    points = rows.drop(columns=["distribution_channel", "cluster"]).to_numpy(float)
+    means = np.stack([points[rows.cluster == c].mean(0) for c in range(8)])
+    apart = ((points[:, None] - means) ** 2).sum(-1)
+    own = apart[np.arange(len(points)), rows.cluster]
+    assert (own <= apart.min(1) * (1 + 1e-9) + 1e-6).all()
+
+
 def test_silhouette_scan_covers_two_to_ten(spark, small_dir):
     rows = {r["k"]: r["silhouette"] for r in jobs.silhouette_scan(spark, small_dir).collect()}
     assert sorted(rows) == list(range(2, 11))
