@@ -31,7 +31,7 @@ CHUNK = 2000
 ENTRY_BITS = 12
 PROBES = 3
 LEVELS = 48
-PAIR_SHARE = 0.05
+PAIR_SHARE = 0.4  # the best of 0.2 to 0.5 on training texts held out for the choice
 
 
 def token_pairs(tokens: np.ndarray) -> np.ndarray:
@@ -46,8 +46,8 @@ def text_tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_at(level: np.ndarray) -> np.ndarray:
-    """The count that a level stands for: about the middle of its range."""
-    return np.where(level > 0, np.exp2(level - 1) * np.where(level > 1, 1.4, 1), 0)
+    """The count that a level stands for: the least of its range, so that followers of a word never sum to more than the word."""
+    return np.where(level > 0, np.exp2(level - 1), 0)
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
@@ -166,13 +166,21 @@ def answered(keys: np.ndarray, buckets: int, answers: pa.Table, column: str, dty
     return out[place]
 
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", pair_share: float = PAIR_SHARE) -> DataFrame:
     """Score every text with models of the texts that ``training`` selects.
 
     A text's tokens are its words and one end; a null text is its end alone.
     Returns one row for each input row: the id column, ``n_tokens``,
     ``n_known`` (tokens that training has), ``train_tokens``, ``base_score``
     (add-one unigram model) and ``score`` (pair model), both log10.
+
+    The pair model gives a word w after v the probability
+    ``pair_share`` * pair count / count of v + (1 - ``pair_share``) * P(w), where P
+    is an add-one model of single words; after an unknown v it is P(w). Pair
+    counts and P come from the filter. As counts are rounded down, what may
+    follow v sums to 1 at most, but for the filter's errors: it reports about
+    one of a hundred absent pairs as seen.
+
     With nothing to learn from, every token is unknown. The texts are read
     twice and must come in the same order, as they do from files.
     """
@@ -198,9 +206,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         exact = answered(tokens, buckets, of_words, "counts", np.int64)
         alone = count_at(answered(tokens, buckets, of_words, "levels", np.uint8).astype(np.int64))
         pairs = count_at(answered(token_pairs(tokens), buckets, of_pairs, "levels", np.uint8).astype(np.int64))
-        before = np.r_[alone[-1], alone[:-1]]  # every text ends in the end token, which precedes the next one's start
-        pair = np.minimum(pairs / np.maximum(before, 1), 1)
+        before = np.r_[exact[-1:], exact[:-1]]  # every text ends in the end token, which precedes the next one's start
+        pairs = np.minimum(pairs, np.minimum(before, exact))  # a pair can't occur more often than its words
         single = (alone + 1) / (mass + types + 1)
+        share = np.where(before > 0, pair_share, 0)
         return pa.table(
             {
                 id_col: texts.column(id_col),
@@ -208,7 +217,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 "n_known": np.add.reduceat((exact > 0).astype(np.int64), starts),
                 "train_tokens": np.full(len(lengths), total, np.int64),
                 "base_score": np.add.reduceat(np.log10(exact + 1), starts) - lengths * np.log10(total + types + 1),
-                "score": np.add.reduceat(np.log10(PAIR_SHARE * pair + (1 - PAIR_SHARE) * single), starts),
+                "score": np.add.reduceat(np.log10(share * pairs / np.maximum(before, 1) + (1 - share) * single), starts),
             }
         )
 

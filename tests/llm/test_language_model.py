@@ -32,6 +32,35 @@ def test_unigram_scores_equal_brute_force(odd_docs, docs, chunk, monkeypatch):
             assert math.isclose(r.base_score, sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own), rel_tol=1e-9)
 
 
+def test_pair_scores_equal_a_dictionary_model_but_for_filter_errors(docs):
+    rows = docs.collect()
+    learnt = [[None, *tokens(r.text)] for r in rows if r.doc_id % 7 != 2]
+    words = Counter(t for own in learnt for t in own[1:])
+    pairs = Counter(p for own in learnt for p in zip(own, own[1:]))
+    floor = lambda n: 2 ** (n.bit_length() - 1) if n else 0
+    mass = sum(map(floor, words.values())) + len(words) + 1
+
+    def chance(v, w):
+        share = lm.PAIR_SHARE if words[v] else 0
+        return share * floor(pairs[v, w]) / max(words[v], 1) + (1 - share) * (floor(words[w]) + 1) / mass
+
+    # Of any word's followers the probabilities sum to 1 at most, and to 1 where no count was rounded.
+    for v in [None, *list(words)[:40], "never seen"]:
+        total = sum(chance(v, w) for w in words) + chance(v, "another unseen word")
+        assert total < 1 + 1e-9
+        if all(n == floor(n) for (a, _), n in pairs.items() if a == v):
+            assert math.isclose(total, 1)
+
+    found = {r.doc_id: r for r in lm.score_texts(docs, F.col("doc_id") % 7 != 2).collect()}
+    apart = []
+    for r in rows:
+        own = [None, *tokens(r.text)]
+        exact = sum(math.log10(chance(v, w)) for v, w in zip(own, own[1:]))
+        assert found[r.doc_id].score > exact - 1e-6  # errors only raise counts
+        apart.append((found[r.doc_id].score - exact, len(own) - 1))
+    assert sum(a for a, _ in apart) < 0.02 * sum(n for _, n in apart)
+
+
 def test_pair_model_beats_the_unigram_model_on_held_out_text(docs):
     sums = lm.score_texts(docs, F.col("doc_id") % 7 != 2).where("doc_id % 7 = 2").agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[1] < sums[0] < 0
