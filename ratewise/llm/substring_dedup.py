@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -365,3 +366,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
     clean = where(False).select(*columns, text.cast("binary").alias("kept"), F.lit(0).cast("long").alias("n_spans"))
     n = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     return touched.unionByName(clean).select(*columns, "kept", n.alias("n_bytes"), (n - F.length("kept")).alias("n_removed"), "n_spans")
+
+
+@F.pandas_udf(T.StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Texts of UTF-8 bytes, without the remains of characters that a cut parted; null stays null."""
+    return kept.map(lambda data: data.decode(errors="ignore"), na_action="ignore")
