@@ -32,12 +32,16 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes and more that occur again, and drop documents of which nothing is left."""
-    cut = substring_dedup.remove_repeats(docs, length=200)
-    # A cut can part the bytes of a character; such remains go.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    changed = F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))
-    return cut.withColumn("text", changed).withColumn("n_chars", F.length("text").cast("long")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    """Cut passages of 200 bytes and more that occur again, and drop documents of which nothing is left.
+
+    ``n_chars`` is that of the text kept; all other columns stay, whatever their names.
+    """
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    cut = substring_dedup.remove_repeats(docs.select(others, "text"), length=200)
+    changed = substring_dedup.whole_characters(F.when(F.col("n_removed") > 0, F.col("kept")))
+    kept = cut.select("row", F.coalesce(changed, "text").alias("text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
