@@ -1,11 +1,11 @@
 """Language identification by prediction by partial matching.
 
 Every language has a context tree over bytes: how often each byte followed the
-last two, the last one and no byte. A byte unseen in a context costs an escape
-to the shorter context, whose probabilities are shared out among the bytes
-unseen in the longer one. With the statistics frozen, the exact code length of
-each byte in each context is a table, and a text's language is the one whose
-table codes the whole text shortest.
+last three, the last two, the last one and no byte. Only contexts that training
+has are kept. A byte unseen in a context costs an escape to the shorter one,
+whose probabilities are shared out among the bytes unseen in the longer one.
+With the statistics frozen, the exact code length of each byte follows from the
+tree, and a text's language is the one whose tree codes the whole text shortest.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 UNKNOWN = "und"
-SLICE = 1 << 19
+SLICE = 1 << 18
+ORDER = 3  # bytes of the longest context
 # Lower-case letters and the bytes of other scripts count; all else separates words.
 SYMBOLS = np.zeros(256, np.int64)
 SYMBOLS[ord("a") : ord("z") + 1] = np.arange(1, 27)
@@ -29,12 +30,12 @@ SIZE = 155
 
 
 def contexts(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slices of all bytes of the texts: each byte with its two predecessors as one number, and its text's place."""
+    """Slices of all bytes of the texts: each byte with its ``ORDER`` predecessors as one number, and its text's place."""
     held, owners, size = [], [], 0
     for place, text in enumerate(texts):
-        data = b"  " + text.lower().encode() + b"  " if text else b""
-        for start in range(0, max(0, len(data) - 2), SLICE):
-            part = data[start : start + SLICE + 2]
+        data = b" " * ORDER + text.lower().encode() + b"  " if text else b""
+        for start in range(0, max(0, len(data) - ORDER), SLICE):
+            part = data[start : start + SLICE + ORDER]
             held.append(part)
             owners.append((place, len(part)))
             size += len(part)
@@ -50,45 +51,80 @@ def numbered(held: list[bytes], owners: list[tuple[int, int]]) -> tuple[np.ndarr
     place, lengths = np.array(owners).T
     inside = np.ones(len(s), bool)
     starts = np.cumsum(lengths) - lengths
-    inside[starts] = inside[starts + 1] = False  # the first two bytes of a slice are context only
-    codes = np.zeros(len(s), np.int64)
-    codes[2:] = (s[:-2] * SIZE + s[1:-1]) * SIZE + s[2:]
-    inside &= (codes % SIZE**2 != 0) | (s != 0)  # runs of separators count once
+    codes = s.copy()
+    for i in range(ORDER):
+        inside[starts + i] = False  # the first bytes of a slice are context only
+        codes[i + 1 :] += s[: -i - 1] * SIZE ** (i + 1)
+    inside &= codes % SIZE**2 != 0  # runs of separators count once
     return codes[inside], np.repeat(place, lengths)[inside]
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for each byte after each two bytes, from counts[a, b, c] of c after a, b."""
-
-    def refine(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        unseen = np.where(seen > 0, 0, shorter)
-        left = unseen.sum(-1, keepdims=True)
-        escape = np.where(left > 0, kinds / np.maximum(total + kinds, 1), 0)
-        known = seen / np.maximum(total, 1) * (1 - escape)
-        return np.where(total > 0, known + escape * unseen / np.maximum(left, 1e-300), shorter)
-
-    flat = np.full(SIZE, 1 / SIZE)
-    order0 = refine(counts.sum((0, 1)), flat)
-    order1 = refine(counts.sum(0), np.broadcast_to(order0, (SIZE, SIZE)))
-    order2 = refine(counts, np.broadcast_to(order1, (SIZE, SIZE, SIZE)))
-    return -np.log2(order2).astype(np.float32)
+@dataclass
+class Level:
+    """Contexts of one length: ``seen`` has the bits of each byte known after them (NaN where
+    a language lacks it), ``escape`` those of leaving a context; one column for each language."""
+
+    nodes: np.ndarray
+    seen: np.ndarray
+    contexts: np.ndarray
+    escape: np.ndarray
+
+
+def looked_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, missing: float) -> np.ndarray:
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return np.where((keys[at] == asked)[:, None], values[at], missing)
+
+
+def code_lengths(levels: list[Level], codes: np.ndarray) -> np.ndarray:
+    """Bits for the last byte of each code after the bytes before it (codes x languages)."""
+    bits = np.full((len(codes), 1), np.log2(SIZE))
+    for k, level in enumerate(levels):
+        own = codes % SIZE ** (k + 1)
+        seen = looked_up(level.nodes, level.seen, own, np.nan)
+        bits = np.where(np.isnan(seen), bits + looked_up(level.contexts, level.escape, own // SIZE, 0), seen)
+    return bits
+
+
+def grown(codes: np.ndarray, n: np.ndarray) -> list[Level]:
+    """The context tree of one language from its codes' counts, shortest contexts first."""
+    levels: list[Level] = []
+    for k in range(ORDER + 1):
+        nodes, place = np.unique(codes % SIZE ** (k + 1), return_inverse=True)
+        counts = np.bincount(place, n)
+        contexts, place = np.unique(nodes // SIZE, return_inverse=True)
+        total, kinds = np.bincount(place, counts), np.bincount(place)
+        left = 1 - np.bincount(place, np.exp2(-code_lengths(levels, nodes)[:, 0]))  # of the shorter context's bytes, those unseen here
+        escape = np.where(kinds < SIZE, kinds / (total + kinds), 0)
+        seen = -np.log2(counts / total[place] * (1 - escape[place]))
+        levels.append(Level(nodes, seen[:, None], contexts, np.log2(np.maximum(left, 1e-12) / np.maximum(escape, 1e-12))[:, None]))
+    return levels
+
+
+def side_by_side(parts: list[tuple[np.ndarray, np.ndarray]], missing: float) -> tuple[np.ndarray, np.ndarray]:
+    """All languages' keys, and their values in one column for each."""
+    keys = np.unique(np.concatenate([k for k, _ in parts]))
+    values = np.full((len(keys), len(parts)), missing, np.float32)
+    for i, (own, value) in enumerate(parts):
+        values[np.searchsorted(keys, own), i] = value[:, 0]
+    return keys, values
 
 
 @dataclass
 class LanguageModel:
-    """Languages and the bits that each takes for a byte in its context (contexts x languages)."""
+    """Languages and their context trees, level by level."""
 
     languages: list[str]
-    bits: np.ndarray
+    levels: list[Level]
 
     def cost(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Code length of every text in every language, and the number of bytes coded."""
         total, coded = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
         for codes, place in contexts(texts):
-            if len(codes):
+            if len(codes) and self.languages:
+                distinct, at = np.unique(codes, return_inverse=True)
+                bits = code_lengths(self.levels, distinct).astype(np.float32)
                 first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-                total[place[first]] += np.add.reduceat(self.bits[codes], first, axis=0, dtype=np.float64)
+                total[place[first]] += np.add.reduceat(bits[at], first, axis=0, dtype=np.float64)
                 coded[place[first]] += np.diff(np.r_[first, len(codes)])
         return total, coded
 
@@ -105,28 +141,22 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", sampl
     chosen = labelled.where(F.pmod(F.xxhash64(F.substring(text_col, 1, 200)), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist(), object)
             for lang in set(langs):
-                texts = [t for t, own in zip(batch.column(1).to_pylist(), langs == lang) if own]
-                sums = seen.setdefault(lang, np.zeros(SIZE**3, np.int64))
-                for codes, _ in contexts(texts):
-                    np.add.at(sums, codes, 1)
-        for lang, sums in seen.items():
-            codes = np.flatnonzero(sums)
-            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(codes)), pa.array(codes), pa.array(sums[codes])], ["lang", "code", "n"])
+                for codes, _ in contexts(batch.column(1).filter(pa.array(langs == lang)).to_pylist()):
+                    codes, n = np.unique(codes, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(codes)), pa.array(codes), pa.array(n)], ["lang", "code", "n"])
 
     counted = chosen.select(lang_col, text_col).coalesce(12).mapInArrow(count, "lang string, code long, n long")
-    rows = counted.groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()  # bounded: languages x contexts
+    rows = counted.groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()  # bounded: contexts of the sample
     langs, codes, n = (rows.column(c).to_numpy() for c in ("lang", "code", "n"))
     languages = sorted(set(langs))
-    bits = np.empty((SIZE**3, len(languages)), np.float32)
-    for i, lang in enumerate(languages):
-        counts = np.zeros(SIZE**3)
-        counts[codes[langs == lang]] = n[langs == lang]
-        bits[:, i] = code_lengths(counts.reshape(SIZE, SIZE, SIZE)).ravel()
-    return LanguageModel(languages, bits)
+    trees = [grown(codes[langs == lang], n[langs == lang]) for lang in languages]
+    levels = [
+        Level(*side_by_side([(x.nodes, x.seen) for x in level], np.nan), *side_by_side([(x.contexts, x.escape) for x in level], 0)) for level in zip(*trees)
+    ]
+    return LanguageModel(languages, levels)
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
