@@ -17,9 +17,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
@@ -30,7 +29,7 @@ from ratewise.session import cut_lineage
 
 GRAM = 64
 SLICE = 1 << 18
-BLOCK = 1 << 19
+BLOCK = 1 << 18
 FREQUENT = 2_000
 LANES = 8
 BUCKET_BYTES = 1 << 25  # of text for each shard, at most
@@ -368,7 +367,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
     return touched.unionByName(clean).select(*columns, "kept", n.alias("n_bytes"), (n - F.length("kept")).alias("n_removed"), "n_spans")
 
 
-@F.pandas_udf(T.StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Texts of UTF-8 bytes, without the remains of characters that a cut parted; null stays null."""
-    return kept.map(lambda data: data.decode(errors="ignore"), na_action="ignore")
+def whole_characters(kept: Column) -> Column:
+    """Text of UTF-8 bytes, without the remains of characters that a cut parted."""
+    # Remains become U+FFFD and go; a U+FFFD of the text itself is written as \x01b meanwhile, and \x01 as \x01a.
+    text = F.replace(F.replace(kept.cast("string"), F.lit("\x01"), F.lit("\x01a")), F.lit("\ufffd"), F.lit("\x01b"))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    return F.replace(F.replace(text, F.lit("\x01b"), F.lit("\ufffd")), F.lit("\x01a"), F.lit("\x01"))
