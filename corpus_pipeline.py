@@ -38,8 +38,8 @@ def unrepeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
     cut = substring_dedup.remove_repeats(docs.select(others, "text"), length=200)
-    changed = substring_dedup.whole_characters(F.when(F.col("n_removed") > 0, F.col("kept")))
-    kept = cut.select("row", F.coalesce(changed, "text").alias("text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    text = F.when(F.col("n_removed") > 0, substring_dedup.whole_characters(F.col("kept"))).otherwise(F.col("text"))
+    kept = cut.select("row", text.alias("text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return kept.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
 
