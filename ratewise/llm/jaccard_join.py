@@ -237,20 +237,33 @@ def in_blocks(runs: DataFrame) -> DataFrame:
     return dealt.select("run", "key", "n", "sketch", "root", "block", F.explode(F.coalesce(cells, F.array(F.lit(0).cast("long")))).alias("cell"))
 
 
-def unlinked_pairs(runs: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes in one run and different components that their sketches allow."""
+def unlinked_pairs(runs: DataFrame, percent: int, every: bool = True) -> DataFrame:
+    """Pairs of classes in one run and different components that their sketches allow.
+
+    Unless ``every`` pair is asked for, a class meets only the nearest one of
+    each component, and the two components then count as one. So a cell gives
+    fewer pairs than it has classes, however many of them are alike.
+    """
 
     def pair(table: pa.Table) -> pa.Table:
         n, key, root, block = (table.column(c).to_numpy() for c in ("n", "key", "root", "block"))
         order = np.lexsort((key, n))
-        n, key, root, block, sketch = n[order], key[order], root[order], block[order], sketch_rows(table.column("sketch"))[order]
+        n, key, block, sketch = n[order], key[order], block[order], sketch_rows(table.column("sketch"))[order]
+        root, members = np.unique(root[order], return_inverse=True, return_counts=True)[1:]
         one_block = (block == block[0]).all()
         a, b = [key[:0]], [key[:0]]
-        if (root != root[0]).any():
-            for i in range(len(n)):
+        if len(members) > 1:
+            # Small components choose first: what is nearest to them is a link, if anything is.
+            for i in range(len(n)) if every else np.argsort(members[root], kind="stable"):
+                first = i + 1 if every else np.searchsorted(n, -(-n[i] * percent // 100))
                 last = np.searchsorted(n, n[i] * 100 // percent, side="right")
-                others = np.flatnonzero((root[i + 1 : last] != root[i]) & (one_block | (block[i + 1 : last] != block[i]))) + i + 1
+                others = np.flatnonzero((root[first:last] != root[i]) & (one_block | (block[first:last] != block[i]))) + first
                 others = others[sketches_allow(n[i], n[others], sketch[i], sketch[others], percent)]
+                if len(others) and not every:
+                    others = others[np.argsort(np.bitwise_count(sketch[i] ^ sketch[others]).sum(-1), kind="stable")]
+                    joined, nearest = np.unique(root[others], return_index=True)
+                    others = others[nearest]
+                    root[np.isin(root, joined)] = root[i]
                 a.append(np.full(len(others), key[i]))
                 b.append(key[others])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
@@ -283,10 +296,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     # Groups that meet in one common shingle, and the members of each group of several classes.
     runs = met.where("b is null").select("run", F.col("a").alias("team")).union(teams.where("members > 2").select(F.col("team").alias("run"), "team"))
-    runs = runs.distinct().join(classes.select("team", "key", "n", "sketch"), "team").join(roots, "key", "left")
-    rest = cut_lineage(unlinked_pairs(runs.select("run", "key", "n", "sketch", F.coalesce("root", "key").alias("root")), percent).distinct())
-    if not rest.isEmpty():
-        roots = components(links.union(similar(docs, text_col, classes, rest, size, percent)))
+    runs = runs.distinct().join(classes.select("team", "key", "n", "sketch"), "team")
+    # Most pairs that sketches allow are links, so a few of them join the components; every pair that is left follows.
+    for every in (False, False, True):
+        rooted = runs.join(roots, "key", "left").select("run", "key", "n", "sketch", F.coalesce("root", "key").alias("root"))
+        rest = cut_lineage(unlinked_pairs(rooted, percent, every).distinct())
+        if rest.isEmpty():
+            break
+        roots = components(roots.toDF("a", "b").union(similar(docs, text_col, classes, rest, size, percent)))
 
     placed = signed.select("id", "n", F.when(F.col("n") > 0, F.col("key")).alias("key")).join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))

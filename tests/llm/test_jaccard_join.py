@@ -72,6 +72,29 @@ def test_blocks_of_a_run_meet_wherever_components_differ(spark, monkeypatch):
     assert not any(run == 3 for run, _ in cells)
 
 
+def test_near_copies_are_joined_by_few_pairs(spark, monkeypatch):
+    # Made-up words: copies of one text with a few words changed in each, most of them similar to most others.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdef", k=6))
+    base, texts = [word() for _ in range(200)], []
+    for _ in range(250):
+        own = list(base)
+        for at in rng.sample(range(200), 4):
+            own[at] = word()
+        texts.append(" ".join(own))
+    compared, similar = [], jaccard_join.similar
+
+    def counted(docs, text_col, classes, pairs, size, percent):
+        compared.append(pairs.count())
+        return similar(docs, text_col, classes, pairs, size, percent)
+
+    monkeypatch.setattr(jaccard_join, "similar", counted)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = jaccard_join.near_duplicates(df, 5, 80).collect()
+    assert sorted(map(tuple, found)) == brute_force(df.collect(), 5, 80)
+    assert sum(compared[1:]) < 4 * len(texts)
+
+
 def test_empty_table(no_docs):
     assert jaccard_join.near_duplicates(no_docs).count() == 0
 
