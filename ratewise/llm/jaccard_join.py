@@ -26,7 +26,6 @@ from ratewise.operators.components import components
 from ratewise.llm.tokens import parts
 from ratewise.session import cut_lineage
 
-ORDER_SHARE = 3  # one text in so many orders the shingles
 COMMON = 1 << 20
 FEW = 6
 SKETCH = 1024
@@ -37,30 +36,34 @@ def distinct_shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(hashing.shingles(hashing.words(text), size))
 
 
+def slots(shingles: np.ndarray) -> np.ndarray:
+    """The upper half of each hash, by which shingles are counted; those that share it share a count."""
+    return (shingles >> np.uint64(32)).astype(np.uint32)
+
+
 def common_shingles(docs: DataFrame, text_col: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles met in several of a third of the texts, with their counts.
+    """Slots of the shingles met in most texts, with their counts over all texts.
 
     They only order the shingles: any order gives the same links, and a better
-    one gives fewer pairs to compare.
+    one gives fewer pairs to compare. Copies within a few megabytes count once.
     """
-    chosen = docs.where(F.pmod(F.xxhash64(text_col), F.lit(ORDER_SHARE)) == 0).select(text_col)
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch):
-                found = np.concatenate([distinct_shingles(t, size) for t in dict.fromkeys(part.column(0).to_pylist())])
+                found = slots(np.concatenate([distinct_shingles(t, size) for t in dict.fromkeys(part.column(0).to_pylist())]))
                 keys, n = hashing.totals(found, np.ones(len(found), np.int64))
-                rows = list(hashing.dealt(keys, buckets, n))
+                rows = list(hashing.dealt(keys, buckets, n.astype(np.uint32)))
                 yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in rows], pa.int32()), *(pa.array([x[i] for _, x in rows], pa.binary()) for i in (0, 1))], ["bucket", "keys", "n"])
 
     def often(table: pa.Table) -> pa.Table:
-        keys, n = hashing.totals(hashing.unpacked(table.column("keys"), np.uint64), hashing.unpacked(table.column("n"), np.int64))
-        return pa.table({"key": keys[n > 2].view(np.int64), "n": n[n > 2]})
+        keys, n = hashing.totals(hashing.unpacked(table.column("keys"), np.uint32), hashing.unpacked(table.column("n"), np.uint32).astype(np.int64))
+        return pa.table({"key": keys[n > 2].astype(np.int64), "n": n[n > 2]})
 
-    found = chosen.mapInArrow(deal, "bucket int, keys binary, n binary").groupBy("bucket").applyInArrow(often, "key long, n long")
+    found = docs.select(text_col).mapInArrow(deal, "bucket int, keys binary, n binary").groupBy("bucket").applyInArrow(often, "key long, n long")
     table = found.orderBy(F.desc("n"), "key").limit(COMMON).toArrow()
-    keys, n = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
+    keys, n = table.column("key").to_numpy().astype(np.uint32), table.column("n").to_numpy()
     order = np.argsort(keys)
     return keys[order], n[order]
 
@@ -102,8 +105,9 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, size: int, percent:
                     first = n - (n * percent + 99) // 100 + 1 if n else 0
                     rank = np.zeros(n, np.int64)
                     if n and len(common):
-                        at = np.minimum(np.searchsorted(common, found), len(common) - 1)
-                        rank = np.where(common[at] == found, count[at], 0)
+                        slot = slots(found)
+                        at = np.minimum(np.searchsorted(common, slot), len(common) - 1)
+                        rank = np.where(common[at] == slot, count[at], 0)
                     prefix = found[np.argsort(rank, kind="stable")[:first]]
                     sketch = np.packbits((np.bincount((found % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1).astype(np.uint8))
                     rows.append((n, set_key(found), set_key(np.r_[np.uint64(n), prefix]), prefix.tobytes(), sketch.tobytes(), wide_sketch(found)))

@@ -95,6 +95,13 @@ def test_near_copies_are_joined_by_few_pairs(spark, monkeypatch):
     assert sum(compared[1:]) < 4 * len(texts)
 
 
+def test_shingles_are_counted_over_all_texts(spark):
+    df = spark.createDataFrame([(f"own{i} text{i} and a shared line",) for i in range(90)], "text string")
+    slots, counts = jaccard_join.common_shingles(df, "text", 3)
+    shared = jaccard_join.slots(jaccard_join.distinct_shingles("and a shared line", 3))
+    assert dict(zip(slots.tolist(), counts.tolist())) == {int(s): 90 for s in shared}
+
+
 def test_empty_table(no_docs):
     assert jaccard_join.near_duplicates(no_docs).count() == 0
 
