@@ -21,10 +21,12 @@ CSV = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+ROWS_A_FILE = 100_000  # text with line breaks can't be split, so one task reads a whole file
+
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files; NaN is written as null."""
-    quoted = {"quoteAll": True}
+    """Write a new folder of CSV files of ``ROWS_A_FILE`` rows at most; NaN is written as null."""
+    quoted = {"quoteAll": True, "maxRecordsPerFile": ROWS_A_FILE}
     nan_to_null(df).write.options(**CSV, **quoted).csv(path)
 
 
