@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ratewise.plans import components as pc
 from ratewise.plans import policy_features as pf
 from ratewise.sources.tables import Tables
 
@@ -12,3 +13,8 @@ def plan(df) -> str:
 
 def test_coverage_pivot_holds_no_slot_for_every_code(spark, odd_dir):
     assert "pivotfirst" not in plan(pf.coverage_premium_pivot(Tables(spark, odd_dir).current_lines()))
+
+
+def test_coverage_vectors_are_built_once(spark, small_dir):
+    t = Tables(spark, small_dir)
+    assert "aggregate" not in plan(pc.coverage_pca(t.current_lines(), t.renewal_spine)[0])
