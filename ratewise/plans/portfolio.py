@@ -11,6 +11,7 @@ from ratewise.operators.components import components
 from ratewise.operators.current import POLICY_KEY, claim_rows, latest_per_key
 from ratewise.operators.stats import null_safe_join
 from ratewise.plans.targets import PN, RENEW_THRESHOLD, training_policies
+from ratewise.session import cut_lineage
 
 
 def _or_zero(column: str) -> Column:
@@ -79,11 +80,13 @@ def linked_policy_groups(lines: DataFrame) -> DataFrame:
     Each policy is linked to the smallest one with the same id, so an id that
     many policies share gives as many links, not all their pairs.
     """
-    ids = lines.select(PN, "insured_id", "vehicle_identifier").unpivot(PN, ["insured_id", "vehicle_identifier"], "kind", "id")
+    held = cut_lineage(lines.select(PN, "insured_id", "vehicle_identifier").distinct())
+    ids = held.unpivot(PN, ["insured_id", "vehicle_identifier"], "kind", "id")
     ids = ids.where(fx.blank_to_null("id").isNotNull()).distinct()
-    links = ids.join(ids.groupBy("kind", "id").agg(F.min(PN).alias("b")), ["kind", "id"]).select(F.col(PN).alias("a"), "b")
+    shared = ids.groupBy("kind", "id").agg(F.min(PN).alias("b"), F.max(PN).alias("_last")).where("b <> _last").drop("_last")
+    links = ids.join(shared, ["kind", "id"]).select(F.col(PN).alias("a"), "b")
     roots = components(links).withColumnRenamed("key", PN)
-    placed = lines.select(PN).distinct().join(roots, PN, "left").select(PN, F.coalesce("root", PN).alias("group_id"))
+    placed = cut_lineage(held.select(PN).distinct().join(roots, PN, "left").select(PN, F.coalesce("root", PN).alias("group_id")))
     return placed.join(placed.groupBy("group_id").agg(F.count("*").alias("group_policies")), "group_id").select(PN, "group_id", "group_policies")
 
 

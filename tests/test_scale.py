@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ratewise.operators import components as co
 from ratewise.plans import components as pc
 from ratewise.plans import policy_features as pf
 from ratewise.sources.tables import Tables
@@ -18,3 +19,11 @@ def test_coverage_pivot_holds_no_slot_for_every_code(spark, odd_dir):
 def test_coverage_vectors_are_built_once(spark, small_dir):
     t = Tables(spark, small_dir)
     assert "aggregate" not in plan(pc.coverage_pca(t.current_lines(), t.renewal_spine)[0])
+
+
+def test_text_links_are_joined_up_as_numbers(spark, monkeypatch):
+    moved, cut = [], co.cut_lineage
+    monkeypatch.setattr(co, "cut_lineage", lambda df: moved.append(dict(df.dtypes)) or cut(df))
+    links = spark.createDataFrame([("b", "a"), ("c", "b"), ("x", "y"), ("c", "c"), ("é", "x"), (None, "a")], "a string, b string")
+    assert sorted(map(tuple, co.components(links).collect())) == [("b", "a"), ("c", "a"), ("y", "x"), ("é", "x")]
+    assert moved[-1] == {"a": "bigint", "b": "bigint"}
