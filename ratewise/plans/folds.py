@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratewise.operators.codes import rank_sorted
 from ratewise.plans.portfolio import linked_policy_groups
 from ratewise.plans.targets import RENEW_THRESHOLD
+from ratewise.session import cut_lineage
 
 PN = "policy_number"
 Kind = tuple[int, int]  # renewing and other training policies of a group
@@ -61,7 +62,7 @@ def stratified_group_folds(lines: DataFrame, spine: DataFrame, k: int = 3) -> Da
     """
     renews = (F.col("next_premium") > RENEW_THRESHOLD).cast("int")
     train = spine.where((F.col("split") == "train") & F.col("next_premium").isNotNull()).select(PN, renews.alias("renews"))
-    placed = train.join(linked_policy_groups(lines).select(PN, "group_id"), PN, "left").withColumn("group_id", F.coalesce("group_id", PN))
+    placed = cut_lineage(train.join(linked_policy_groups(lines).select(PN, "group_id"), PN, "left").withColumn("group_id", F.coalesce("group_id", PN)))
     groups = placed.groupBy("group_id").agg(F.sum("renews").cast("long").alias("yes"), F.sum(1 - F.col("renews")).cast("long").alias("no"))
     ranked = rank_sorted(groups, [F.col("yes"), F.col("no"), F.col("group_id")], "rank")
     kinds = ranked.groupBy("yes", "no").agg(F.count("*").alias("n"), F.min("rank").alias("first")).collect()  # sizes that occur

@@ -5,6 +5,7 @@ from __future__ import annotations
 from ratewise.operators import components as co
 from ratewise.plans import components as pc
 from ratewise.plans import policy_features as pf
+from ratewise.plans.folds import stratified_group_folds
 from ratewise.sources.tables import Tables
 
 
@@ -27,3 +28,8 @@ def test_text_links_are_joined_up_as_numbers(spark, monkeypatch):
     links = spark.createDataFrame([("b", "a"), ("c", "b"), ("x", "y"), ("c", "c"), ("é", "x"), (None, "a")], "a string, b string")
     assert sorted(map(tuple, co.components(links).collect())) == [("b", "a"), ("c", "a"), ("y", "x"), ("é", "x")]
     assert moved[-1] == {"a": "bigint", "b": "bigint"}
+
+
+def test_folds_group_policies_once(spark, small_dir):
+    t = Tables(spark, small_dir)
+    assert "windowgrouplimit" not in plan(stratified_group_folds(t.current_lines(), t.renewal_spine))
