@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+
+from pyspark.sql import functions as F
+
 from ratewise.operators import components as co
 from ratewise.plans import components as pc
 from ratewise.plans import policy_features as pf
 from ratewise.plans.folds import stratified_group_folds
+from ratewise.session import checkpoint_dir
 from ratewise.sources.tables import Tables
+from ratewise.streaming.lines import monthly_deliveries
 
 
 def plan(df) -> str:
@@ -33,3 +39,18 @@ def test_text_links_are_joined_up_as_numbers(spark, monkeypatch):
 def test_folds_group_policies_once(spark, small_dir):
     t = Tables(spark, small_dir)
     assert "windowgrouplimit" not in plan(stratified_group_folds(t.current_lines(), t.renewal_spine))
+
+
+def test_monthly_deliveries_keep_no_copy_of_all_rows_to_search(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "2016-02-01"), (2, None), (3, "2015-12-31"), (4, "2016-02-09")], "n int, day string")
+    rows = rows.select("n", F.to_timestamp("day").alias("at"))
+    before, arrived = copies(spark), []
+    for month in monthly_deliveries(rows, "at", str(tmp_path / "in")):
+        arrived.append((month, sorted(r.n for r in spark.read.parquet(str(tmp_path / "in")).collect())))
+    assert arrived == [("", [2]), ("2015-12", [2, 3]), ("2016-02", [1, 2, 3, 4])]
+    assert copies(spark) == before
+
+
+def copies(spark) -> set[str]:
+    """Checkpoints of whole tables."""
+    return set(glob.glob(f"{checkpoint_dir(spark).removeprefix('file:')}/rdd-*"))
