@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import components as co
 from ratewise.plans import components as pc
+from ratewise.plans import feature_tables as ft
 from ratewise.plans import policy_features as pf
 from ratewise.plans.folds import stratified_group_folds
 from ratewise.session import checkpoint_dir
@@ -41,6 +42,13 @@ def test_folds_group_policies_once(spark, small_dir):
     assert "windowgrouplimit" not in plan(stratified_group_folds(t.current_lines(), t.renewal_spine))
 
 
+def test_feature_blocks_read_only_their_columns_without_a_shuffle(spark, small_dir):
+    t = Tables(spark, small_dir)
+    lines, _ = ft.prepared(t.current_lines(), t.claim_rows())
+    steps = lines.groupBy("policy_number").agg(F.sum("premium"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in steps and "struct<policy_number:string,premium:double>" in steps
+
+
 def test_monthly_deliveries_keep_no_copy_of_all_rows_to_search(spark, tmp_path):
     rows = spark.createDataFrame([(1, "2016-02-01"), (2, None), (3, "2015-12-31"), (4, "2016-02-09")], "n int, day string")
     rows = rows.select("n", F.to_timestamp("day").alias("at"))
