@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,6 +29,7 @@ from ratewise.llm.tokens import byte_letters
 from ratewise.session import cut_lineage, run_folder
 
 WORDS = 1 << 17  # in the lexicon, at most
+SEEN = 1 << 17  # chunks that a worker remembers before it starts anew
 DISTINCT = 1 << 19  # words that a counting task holds before it passes them on
 # Blanks belong to the word after them. These four count as blanks here, but not for the tokenizer.
 CHUNK = re.compile(r"\s*\S+|\s+")
@@ -47,6 +49,7 @@ class ByteTokenizer:
         # The word pattern of byte-level tokenizers.
         self.pattern = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
         self.letters = byte_letters()
+        self.seen: dict[str, bytes] = {}  # ids of short chunks
         own = {chr(letter): byte for byte, letter in self.letters.items()} | {chr(b): b for b in range(256) if b not in self.letters}
         self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self.parted = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
@@ -66,7 +69,10 @@ class ByteTokenizer:
         return CHUNK.findall(text)
 
     def words(self, chunk: str) -> list[str]:
-        return [chunk] if chunk in self.special else self.pattern.findall(chunk)
+        letters = chunk[1:] if chunk[:1] == " " else chunk
+        if chunk in self.special or letters.isascii() and letters.isalpha():
+            return [chunk]
+        return self.pattern.findall(chunk)
 
     def merge(self, word: str) -> list[int]:
         if word in self.special:
@@ -77,14 +83,23 @@ class ByteTokenizer:
         return b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace")
 
     def encode(self, texts: list[str], lexicon: Lexicon) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit numbers. Chunks that recur in these texts are split once."""
-        chunks = [self.chunks(t) for t in texts]
-        ids = {c: self.words(c) for c in {c for found in chunks for c in found}}
-        words = list({w for found in ids.values() for w in found})
-        places = lexicon.find([w.encode() for w in words]).tolist()
-        known = {w: lexicon.ids_at(p).tobytes() if p >= 0 else np.array(self.merge(w), "<i4").tobytes() for w, p in zip(words, places)}
-        ids = {c: b"".join([known[w] for w in found]) for c, found in ids.items()}
-        return [b"".join([ids[c] for c in found]) for found in chunks]
+        """Ids of each text as little-endian 32-bit numbers. Chunks that recur are split once, short ones also across calls."""
+        chunks, seen = [self.chunks(t) for t in texts], self.seen
+        if len(seen) > SEEN:
+            seen.clear()
+        split = {c: self.words(c) for c in set().union(*chunks).difference(seen)}
+        words = list(set().union(*split.values()))
+        known = {w: self.merged(w) if i is None else i for w, i in zip(words, lexicon.find_ids([w.encode() for w in words]))}
+        seen.update((c, known[found[0]] if len(found) == 1 else b"".join([known[w] for w in found])) for c, found in split.items())
+        ids = [b"".join(map(seen.__getitem__, found)) for found in chunks]
+        for c in split:
+            if len(c) > 32:
+                del seen[c]
+        return ids
+
+    def merged(self, word: str) -> bytes:
+        ids = self.merge(word)
+        return struct.pack(f"<{len(ids)}i", *ids)
 
 
 @functools.cache

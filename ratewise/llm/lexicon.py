@@ -70,7 +70,7 @@ class Lexicon:
 
     def __init__(self, path: str):
         size = os.path.getsize(path) // 4
-        numbers = np.memmap(path, "<i4", mode="r", shape=(size,))
+        numbers = np.asarray(np.memmap(path, "<i4", mode="r", shape=(size,)))
         self.start, arcs, words, ids = (int(n) for n in numbers[:4])
         self.arcs, self.to, self.number, self.ends, self.ids = np.split(numbers[4 : 5 + 3 * arcs + words + ids], np.cumsum([arcs, arcs, arcs, words + 1]))
 
@@ -97,3 +97,10 @@ class Lexicon:
 
     def ids_at(self, place: int) -> np.ndarray:
         return self.ids[self.ends[place] : self.ends[place + 1]]
+
+    def find_ids(self, words: list[bytes]) -> list[bytes | None]:
+        """Each word's ids as little-endian 32-bit numbers, None for words that it lacks."""
+        place = self.find(words)
+        starts, stops = (4 * self.ends[np.maximum(place, 0) + i].astype(np.int64) if len(self.arcs) else place for i in (0, 1))
+        data = memoryview(self.ids).cast("B") if len(self.ids) else b""
+        return [bytes(data[a:b]) if p >= 0 else None for p, a, b in zip(place.tolist(), starts.tolist(), stops.tolist())]

@@ -87,3 +87,11 @@ def test_document_digests_and_empty_table(spark, small_dir, no_docs, file, token
         assert (r.n_tokens, r.ids_sha256) == (len(ids), sha256(np.array(ids, "<u4").tobytes()).hexdigest())
         assert r.decoded_sha256 == sha256(texts[r.doc_id].encode()).hexdigest()
     assert byte_tokens.encode_bytes(no_docs, file).count() == 0
+
+
+@needs_files
+def test_recurring_chunks_are_merged_once(file, tmp_path, monkeypatch):
+    found, empty, texts = byte_tokens.ByteTokenizer(file), lexicon(tmp_path, {}), ["some words, again some words"]
+    first = found.encode(texts, empty)
+    monkeypatch.setattr(found, "merge", lambda word: pytest.fail(f"merged again: {word}"))
+    assert found.encode(texts, empty) == first
