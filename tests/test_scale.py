@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import glob
+import threading
 
 from pyspark.sql import functions as F
 
 from ratewise.operators import components as co
 from ratewise.plans import components as pc
+from ratewise.plans import entity_features as ef
 from ratewise.plans import feature_tables as ft
 from ratewise.plans import policy_features as pf
 from ratewise.plans.folds import stratified_group_folds
@@ -49,6 +51,21 @@ def test_feature_blocks_read_only_their_columns_without_a_shuffle(spark, small_d
     assert "Exchange" not in steps and "struct<policy_number:string,premium:double>" in steps
 
 
+def test_parts_of_a_feature_table_are_stored_at_the_same_time(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(ft, "bucketed", lambda part, key, name: both.wait() < 2 and part)
+    policies = spark.createDataFrame([("a", 1), ("b", 2)], "policy_number string, n int")
+    blocks = {f"b{i}": policies.where("n = 1").withColumnRenamed("n", f"n{i}") for i in range(ft.BLOCKS_AT_ONCE + 1)}
+    rows = sorted(map(tuple, ft._attach_all(policies, blocks).collect()))
+    assert rows == [("a", *[1] * (len(blocks) + 1)), ("b", 2, *[None] * len(blocks))]
+
+
+def test_distinct_counts_of_a_profile_copy_no_measures(spark, odd_dir):
+    profile = ef.entity_profile(Tables(spark, odd_dir).current_lines(), "iply_area")
+    copies = [line for line in plan(profile).splitlines() if "expand [" in line]
+    assert copies and not any("premium" in line for line in copies)
+
+
 def test_monthly_deliveries_keep_no_copy_of_all_rows_to_search(spark, tmp_path):
     rows = spark.createDataFrame([(1, "2016-02-01"), (2, None), (3, "2015-12-31"), (4, "2016-02-09")], "n int, day string")
     rows = rows.select("n", F.to_timestamp("day").alias("at"))
